@@ -15,10 +15,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.operators import dimensions, labels, ratios, reviews as review_ops, windows
-from cartcast.plans import counts, features
+import hashlib
+
+from cartcast.operators import dimensions, evaluation, labels, ranking, ratios, reviews as review_ops, windows
+from cartcast.plans import backtest as backtests, counts, features
+from cartcast.session import work_dir
 from cartcast.settings import DEFAULT_SETTINGS, cutoff_series
-from cartcast.sources import tables
+from cartcast.sources import sinks, tables
 
 D = dt.date
 S = DEFAULT_SETTINGS
@@ -35,6 +38,16 @@ def _single(df: DataFrame) -> DataFrame:
     return df.drop("cutoff")
 
 
+def output_dir(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A stable folder for one job's stored output over one data folder.
+
+    Reruns over the same data reuse it, which is what makes partition
+    replacement and feature reuse idempotent.
+    """
+    token = hashlib.sha256(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{work_dir(spark)}/{token}/{name}"
+
+
 # ---- window counts -------------------------------------------------------
 
 def action_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,3 +152,82 @@ def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.scoring_features(*_inputs(spark, data_dir), PREDICTION_CUTOFF, S)
+
+
+# ---- ranking ----------------------------------------------------------------
+
+def _scores_at(spark: SparkSession, data_dir: str, cutoff) -> DataFrame:
+    return ranking.at_cutoff(tables.scores(spark, data_dir), cutoff)
+
+
+def top_item_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _single(ranking.top_item_per_user(_scores_at(spark, data_dir, D(2016, 3, 31))))
+
+
+def score_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ranking.score_threshold(_scores_at(spark, data_dir, PREDICTION_CUTOFF), S.threshold)
+
+
+def score_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _single(ranking.score_decisions(_scores_at(spark, data_dir, D(2016, 3, 31)), S.threshold))
+
+
+def write_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+    picks = ranking.recommendations(_scores_at(spark, data_dir, PREDICTION_CUTOFF), S.threshold)
+    _, written = sinks.write_submission(picks, output_dir(spark, data_dir, "submissions"), single_file=True)
+    return written
+
+
+def recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    picks = _single(ranking.recommendations(_scores_at(spark, data_dir, PREDICTION_CUTOFF), S.threshold))
+    sinks.write_submission(picks, output_dir(spark, data_dir, "submissions"), single_file=True)
+    return picks
+
+
+def store_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    scored = tables.scores(spark, data_dir).where(F.col("cutoff").isin(BACKTEST_CUTOFFS))
+    picks = ranking.picks_with_decisions(scored, S.threshold)
+    return sinks.store_predictions(picks, output_dir(spark, data_dir, "predictions"))
+
+
+# ---- evaluation -------------------------------------------------------------
+
+def _truth(spark: SparkSession, data_dir: str, dates) -> DataFrame:
+    return labels.ground_truth(tables.actions(spark, data_dir), tables.products(spark, data_dir),
+                               dates, S.horizon_days, S.target_cate)
+
+
+def prediction_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = D(2016, 3, 31)
+    picks = ranking.picks_with_decisions(_scores_at(spark, data_dir, c), S.threshold)
+    return _single(evaluation.prediction_hits(picks, _truth(spark, data_dir, [c]), [c]))
+
+
+def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = D(2016, 3, 31)
+    picks = ranking.picks_with_decisions(_scores_at(spark, data_dir, c), S.threshold)
+    return evaluation.evaluation_report(evaluation.prediction_hits(picks, _truth(spark, data_dir, [c]), [c]))
+
+
+def candidate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = D(2016, 3, 31)
+    candidates = windows.multi_window_counts(tables.actions(spark, data_dir), c, S.windows) \
+        .where(F.col("cate") == S.target_cate)
+    return evaluation.candidate_coverage(_single(_truth(spark, data_dir, [c])), candidates)
+
+
+def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backtests.backtest(tables.scores(spark, data_dir), tables.actions(spark, data_dir),
+                              tables.products(spark, data_dir), [D(2016, 3, 31)], S,
+                              output_dir(spark, data_dir, "predictions"))
+
+
+def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backtests.rolling_backtest(tables.scores(spark, data_dir), tables.actions(spark, data_dir),
+                                      tables.products(spark, data_dir), BACKTEST_CUTOFFS, S,
+                                      output_dir(spark, data_dir, "predictions"))
+
+
+def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backtests.threshold_sweep(tables.scores(spark, data_dir), tables.actions(spark, data_dir),
+                                     tables.products(spark, data_dir), D(2016, 3, 31), None, S)
