@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 import hashlib
 
-from cartcast.operators import dimensions, evaluation, labels, ranking, ratios, reviews as review_ops, windows
+from cartcast.operators import dimensions, evaluation, labels, profile, ranking, ratios, reviews as review_ops, windows
 from cartcast.plans import backtest as backtests, counts, features
 from cartcast.session import work_dir
 from cartcast.settings import DEFAULT_SETTINGS, cutoff_series
-from cartcast.sources import sinks, tables
+from cartcast.sources import ingest, scan, sinks, tables
 
 D = dt.date
 S = DEFAULT_SETTINGS
@@ -231,3 +231,88 @@ def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtests.threshold_sweep(tables.scores(spark, data_dir), tables.actions(spark, data_dir),
                                      tables.products(spark, data_dir), D(2016, 3, 31), None, S)
+
+
+# ---- exploration and monitoring ------------------------------------------------
+
+def drop_incomplete_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.drop_incomplete_users(tables.users(spark, data_dir))
+
+
+def age_lower_bound(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.age_lower_bound(tables.users(spark, data_dir))
+
+
+def user_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.user_cohorts(tables.users(spark, data_dir))
+
+
+def product_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.product_cohorts(tables.products(spark, data_dir))
+
+
+def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.table_profile({name: tables.read_table(spark, data_dir, name) for name in tables.INPUT_TABLES})
+
+
+def value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.value_frequencies({
+        "user_profiles": (tables.users(spark, data_dir), ["age", "sex", "user_lv_cd"]),
+        "product_catalog": (tables.products(spark, data_dir), ["a1", "a2", "a3", "cate"]),
+        "review_snapshots": (tables.reviews(spark, data_dir), ["comment_num", "has_bad_comment"]),
+        "user_actions": (tables.actions(spark, data_dir), ["type", "cate"]),
+    })
+
+
+def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.catalog_coverage(tables.actions(spark, data_dir), tables.products(spark, data_dir))
+
+
+def daily_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.daily_action_counts(tables.actions(spark, data_dir))
+
+
+def action_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.action_duplicates(tables.actions(spark, data_dir))
+
+
+def approx_daily_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.approx_daily_buyers(tables.actions(spark, data_dir))
+
+
+# ---- ingest ----------------------------------------------------------------------
+
+def ingest_action_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.ingest_action_log(tables.actions(spark, data_dir), output_dir(spark, data_dir, "action_log"),
+                                    output_dir(spark, data_dir, "action_log_quarantine"))
+
+
+def scan_action_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reads the day-partitioned stored log when ingested, else the raw table."""
+    return scan.scan_action_range(_stored_or_raw_log(spark, data_dir),
+                                  dt.datetime(2016, 3, 16), dt.datetime(2016, 3, 31))
+
+
+def _stored_or_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = output_dir(spark, data_dir, "action_log")
+    try:
+        return ingest.read_action_log(spark, path)
+    except Exception:
+        return ingest.ingest_action_log(tables.actions(spark, data_dir), path,
+                                        output_dir(spark, data_dir, "action_log_quarantine"))
+
+
+def ingest_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.normalise_users(tables.users(spark, data_dir))
+
+
+def ingest_product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    valid, bad = ingest.validate_products(tables.products(spark, data_dir))
+    bad.write.mode("overwrite").parquet(output_dir(spark, data_dir, "product_quarantine"))
+    return valid
+
+
+def ingest_review_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    valid, bad = ingest.validate_reviews(tables.reviews(spark, data_dir))
+    bad.write.mode("overwrite").parquet(output_dir(spark, data_dir, "review_quarantine"))
+    return valid
