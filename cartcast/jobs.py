@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 import hashlib
 
-from cartcast.operators import dimensions, evaluation, labels, profile, ranking, ratios, reviews as review_ops, windows
-from cartcast.plans import backtest as backtests, counts, features
+from cartcast.operators import dimensions, evaluation, labels, profile, ranking, ratios, reviews as review_ops, sampling, windows
+from cartcast.operators import model as model_ops
+from cartcast.plans import backtest as backtests, counts, features, store, training
 from cartcast.session import work_dir
 from cartcast.settings import DEFAULT_SETTINGS, cutoff_series
 from cartcast.sources import ingest, scan, sinks, tables
@@ -316,3 +317,94 @@ def ingest_review_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     valid, bad = ingest.validate_reviews(tables.reviews(spark, data_dir))
     bad.write.mode("overwrite").parquet(output_dir(spark, data_dir, "review_quarantine"))
     return valid
+
+
+# ---- training rows and the model ------------------------------------------------------
+
+def _inp(spark: SparkSession, data_dir: str) -> training.Inputs:
+    return training.Inputs(*_inputs(spark, data_dir))
+
+
+def _store(spark: SparkSession, data_dir: str) -> str:
+    return output_dir(spark, data_dir, "features")
+
+
+def stratified_half_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = features.training_features(*_inputs(spark, data_dir), D(2016, 3, 26), S)
+    return sampling.stratified_half_sample(rows, offset=0)
+
+
+def stacked_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.stacked_training_set(_inp(spark, data_dir), D(2016, 3, 26), 8, S)
+
+
+def train_validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    stacked = training.stacked_training_set(_inp(spark, data_dir), D(2016, 3, 26), 8, S)
+    return training.train_validation_split(stacked, S).select("cutoff", "user_id", "sku_id", "cate", "brand", "split")
+
+
+def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_ops.feature_vectors(features.training_features(*_inputs(spark, data_dir), D(2016, 3, 26), S))
+
+
+def materialize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return store.materialize_features(*_inputs(spark, data_dir), BACKTEST_CUTOFFS, _store(spark, data_dir), S)
+
+
+def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fits the classifier and returns its feature importances, one row per model input."""
+    fitted = training.fit(_inp(spark, data_dir), D(2016, 3, 26), 8, S, _store(spark, data_dir))
+    return model_ops.feature_importances(spark, fitted.model, S.windows)
+
+
+def training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    fitted = training.fit(_inp(spark, data_dir), D(2016, 3, 26), 8, S, _store(spark, data_dir))
+    rows = fitted.rows
+    return model_ops.training_curve(spark, fitted.model, {
+        "train": rows.where(F.col("split") == "train"), "validation": rows.where(F.col("split") == "validation")})
+
+
+def score_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = _inp(spark, data_dir)
+    fitted = training.fit(inp, D(2016, 3, 26), 8, S, _store(spark, data_dir))
+    reloaded = model_ops.save_and_reload(fitted.model, output_dir(spark, data_dir, "model_2016-03-26"))
+    fitted = training.Fitted(reloaded, fitted.rows, fitted.last_training_cutoff)
+    return _single(training.model_scores(fitted, inp, [D(2016, 3, 31)], S))
+
+
+def model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = _inp(spark, data_dir)
+    fitted = training.fit(inp, D(2016, 3, 26), 8, S, _store(spark, data_dir))
+    return training.model_backtest(fitted, inp, [D(2016, 3, 31)], S, output_dir(spark, data_dir, "model_predictions"))
+
+
+def rolling_backtest_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = _inp(spark, data_dir)
+    fitted = training.fit(inp, D(2016, 3, 26), 8, S, _store(spark, data_dir))
+    return training.rolling_backtest_model(fitted, inp, BACKTEST_CUTOFFS, S,
+                                           output_dir(spark, data_dir, "model_predictions"))
+
+
+def model_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = _inp(spark, data_dir)
+    fitted = training.fit(inp, D(2016, 4, 10), 8, S, _store(spark, data_dir))
+    picks = training.model_recommendations(fitted, inp, PREDICTION_CUTOFF, S)
+    sinks.write_submission(picks, output_dir(spark, data_dir, "submissions"), single_file=True)
+    return picks
+
+
+def forecast_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main run: train, backtest three cut-offs, retrain on later data, write the picks.
+
+    The per-cut-off and mean backtest report is stored as a side output.
+    """
+    inp = _inp(spark, data_dir)
+    features_store = _store(spark, data_dir)
+    first = training.fit(inp, D(2016, 3, 26), 8, S, features_store)
+    report = training.rolling_backtest_model(first, inp, BACKTEST_CUTOFFS, S,
+                                             output_dir(spark, data_dir, "model_predictions"))
+    report.write.mode("overwrite").parquet(output_dir(spark, data_dir, "backtest_report"))
+    second = training.fit(inp, D(2016, 4, 10), 8, S, features_store)
+    picks = training.model_recommendations(second, inp, PREDICTION_CUTOFF, S)
+    _, written = sinks.write_submission(picks, output_dir(spark, data_dir, "submissions"), single_file=True)
+    return picks
