@@ -23,6 +23,7 @@ from cartcast.plans import backtest as backtests, counts, features, store, train
 from cartcast.session import work_dir
 from cartcast.settings import DEFAULT_SETTINGS, cutoff_series
 from cartcast.sources import ingest, scan, sinks, tables
+from cartcast.streaming import aggregates, ingest as stream_ingest
 
 D = dt.date
 S = DEFAULT_SETTINGS
@@ -408,3 +409,23 @@ def forecast_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     picks = training.model_recommendations(second, inp, PREDICTION_CUTOFF, S)
     _, written = sinks.write_submission(picks, output_dir(spark, data_dir, "submissions"), single_file=True)
     return picks
+
+
+# ---- streaming ---------------------------------------------------------------------------
+
+def streaming_action_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = output_dir(spark, data_dir, "stream_ingest")
+    return stream_ingest.stream_action_ingest(spark, tables.table_path(data_dir, "user_actions"), f"{out}/log",
+                                              f"{out}/quarantine", f"{out}/_checkpoints")
+
+
+def streaming_daily_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = output_dir(spark, data_dir, "stream_daily_pair_counts")
+    return aggregates.stream_daily_pair_counts(spark, tables.table_path(data_dir, "user_actions"), f"{out}/table",
+                                               f"{out}/_checkpoint")
+
+
+def streaming_user_action_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = output_dir(spark, data_dir, "stream_user_totals")
+    return aggregates.stream_user_totals(spark, tables.table_path(data_dir, "user_actions"), f"{out}/table",
+                                         f"{out}/_checkpoint")

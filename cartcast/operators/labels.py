@@ -94,3 +94,16 @@ FROM user_actions
 WHERE time >= TIMESTAMP '2016-03-31' AND time < TIMESTAMP '2016-04-05'
   AND sku_id IN (SELECT sku_id FROM product_catalog)
 """
+
+# DuckDB statement of multi_cutoff_purchase_labels for the eight training and
+# three backtest cut-offs.
+MULTI_CUTOFF_PURCHASE_LABELS_SQL = """
+WITH c(cutoff) AS (VALUES """ + ", ".join(
+    f"(DATE '{d}')" for d in ("2016-03-26", "2016-03-21", "2016-03-16", "2016-03-11", "2016-03-06", "2016-03-01",
+                             "2016-02-25", "2016-02-20", "2016-03-31", "2016-04-05", "2016-04-10")) + """)
+SELECT c.cutoff, a.user_id, a.sku_id, max(a.cate) AS cate, max(a.brand) AS brand, 1 AS label,
+       count(*)::BIGINT AS orders
+FROM user_actions a JOIN c ON a.time >= c.cutoff AND a.time < c.cutoff + INTERVAL 5 DAY
+WHERE a.type = 4
+GROUP BY c.cutoff, a.user_id, a.sku_id
+"""

@@ -80,3 +80,18 @@ SCORE_DECISIONS_SQL = """
 SELECT user_id, sku_id, score, CASE WHEN score >= 0.04 THEN 1 ELSE 0 END AS decision
 FROM candidate_scores WHERE cutoff = DATE '2016-03-31'
 """
+
+# DuckDB statement of store_predictions for the three backtest cut-offs.
+STORE_PREDICTIONS_SQL = """
+SELECT cutoff, user_id, arg_max(sku_id, (score, -sku_id)) AS sku_id, max(score) AS score,
+       CASE WHEN max(score) >= 0.04 THEN 1 ELSE 0 END AS decision
+FROM candidate_scores
+WHERE cutoff IN (DATE '2016-03-31', DATE '2016-04-05', DATE '2016-04-10')
+GROUP BY cutoff, user_id
+"""
+
+# DuckDB statement of the rows write_submission writes at 2016-04-16.
+WRITE_SUBMISSION_SQL = """
+SELECT user_id, arg_max(sku_id, (score, -sku_id)) AS sku_id
+FROM candidate_scores WHERE cutoff = DATE '2016-04-16' AND score >= 0.04 GROUP BY user_id
+"""

@@ -204,3 +204,29 @@ SELECT entity, k::INT AS k,
        count(*) FILTER (WHERE n4 > 0 AND nk = 0)::BIGINT AS filled
 FROM l GROUP BY entity, k
 """
+
+# DuckDB statement of multi_cutoff_conversion_ratios for the twelve cut-offs of
+# a full run (eight training, three backtest, one prediction).
+MULTI_CUTOFF_CONVERSION_RATIOS_SQL = """
+WITH c(cutoff) AS (VALUES """ + ", ".join(
+    f"(DATE '{d}')" for d in ("2016-03-26", "2016-03-21", "2016-03-16", "2016-03-11", "2016-03-06", "2016-03-01",
+                             "2016-02-25", "2016-02-20", "2016-03-31", "2016-04-05", "2016-04-10", "2016-04-16")) + """),
+totals AS (
+  SELECT c.cutoff, a.user_id,
+""" + ",\n".join(f"    count(*) FILTER (WHERE a.type = {k}) AS n{k}" for k in ACTION_TYPES) + """
+  FROM user_actions a JOIN c ON a.time >= TIMESTAMP '2016-02-01' AND a.time < c.cutoff
+  GROUP BY c.cutoff, a.user_id
+), med AS (
+  SELECT cutoff,
+""" + ",\n".join(
+    f"    median(CASE WHEN n4 > 0 AND n{k} > 0 THEN n4::DOUBLE / n{k} END) AS m{k}" for k in RATIO_TYPES
+) + """
+  FROM totals GROUP BY cutoff
+)
+SELECT t.cutoff, t.user_id,
+""" + ",\n".join(
+    f"  CASE WHEN n{k} > 0 THEN n4::DOUBLE / n{k} WHEN n4 = 0 THEN 0.0 ELSE coalesce(m{k}, 0.0) END AS user_{k}_ratio"
+    for k in RATIO_TYPES
+) + """
+FROM totals t JOIN med USING (cutoff)
+"""

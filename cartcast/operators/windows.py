@@ -132,3 +132,43 @@ FROM user_actions
 WHERE time >= TIMESTAMP '2016-03-16' AND time < TIMESTAMP '2016-03-31'
 GROUP BY user_id, sku_id, cate, brand
 """
+
+# DuckDB statement of daily_pair_counts over the whole log.
+DAILY_PAIR_COUNTS_SQL = """
+SELECT CAST(time AS DATE) AS day, user_id, sku_id, cate, brand,
+""" + ",\n".join(f"  count(*) FILTER (WHERE type = {k})::BIGINT AS action_{k}" for k in ACTION_TYPES) + """
+FROM user_actions GROUP BY ALL
+"""
+
+# DuckDB statement of pair_action_counts at cut-off 2016-03-31, window 15 days.
+PAIR_ACTION_COUNTS_SQL = """
+SELECT user_id, sku_id, cate, brand,
+""" + ",\n".join(f"  count(*) FILTER (WHERE type = {k})::BIGINT AS action_{k}" for k in ACTION_TYPES) + """
+FROM user_actions WHERE time >= TIMESTAMP '2016-03-16' AND time < TIMESTAMP '2016-03-31'
+GROUP BY ALL
+"""
+
+# DuckDB statement of action_one_hot over [2016-03-16, 2016-03-31).
+ACTION_ONE_HOT_SQL = """
+SELECT user_id, sku_id, time, cate, brand,
+""" + ",\n".join(f"  CASE WHEN type = {k} THEN 1 ELSE 0 END AS action_{k}" for k in ACTION_TYPES) + """
+FROM user_actions WHERE time >= TIMESTAMP '2016-03-16' AND time < TIMESTAMP '2016-03-31'
+"""
+
+# The twelve cut-offs of a full run: eight training cut-offs from 2016-03-26
+# back to 2016-02-20, the three backtest cut-offs and the prediction cut-off.
+_ALL_CUTOFFS_VALUES = ", ".join(
+    f"(DATE '{d}')" for d in ("2016-03-26", "2016-03-21", "2016-03-16", "2016-03-11", "2016-03-06", "2016-03-01",
+                             "2016-02-25", "2016-02-20", "2016-03-31", "2016-04-05", "2016-04-10", "2016-04-16"))
+
+# DuckDB statement of multi_cutoff_window_counts for the twelve cut-offs.
+MULTI_CUTOFF_WINDOW_COUNTS_SQL = f"""
+WITH c(cutoff) AS (VALUES {_ALL_CUTOFFS_VALUES})
+SELECT c.cutoff, a.user_id, a.sku_id, a.cate, a.brand,
+""" + ",\n".join(
+    f"  count(*) FILTER (WHERE a.type = {k} AND a.time >= c.cutoff - INTERVAL {w} DAY)::BIGINT AS action_{k}_{w}"
+    for w in (15, 3, 2, 1) for k in ACTION_TYPES
+) + """
+FROM user_actions a JOIN c ON a.time >= c.cutoff - INTERVAL 15 DAY AND a.time < c.cutoff
+GROUP BY ALL
+"""

@@ -21,3 +21,22 @@ def labelled_window_counts(actions: DataFrame, cutoffs, settings=DEFAULT_SETTING
     return (counts.join(labels, ["cutoff", "user_id", "sku_id"], "left")
             .select("cutoff", *KEYS, *window_column_names(settings.windows),
                     label_value(F.coalesce(F.col("orders"), F.lit(0)), settings.label_mode).alias("label")))
+
+
+# DuckDB statement of labelled_window_counts at cut-off 2016-03-31.
+LABELLED_WINDOW_COUNTS_SQL = """
+WITH cand AS (
+  SELECT user_id, sku_id, cate, brand,
+""" + ",\n".join(
+    f"    count(*) FILTER (WHERE type = {k} AND time >= TIMESTAMP '2016-03-31' - INTERVAL {w} DAY)::BIGINT AS action_{k}_{w}"
+    for w in (15, 3, 2, 1) for k in (1, 2, 3, 4, 5, 6)
+) + """
+  FROM user_actions WHERE time >= TIMESTAMP '2016-03-16' AND time < TIMESTAMP '2016-03-31'
+  GROUP BY ALL
+), lab AS (
+  SELECT user_id, sku_id FROM user_actions
+  WHERE type = 4 AND time >= TIMESTAMP '2016-03-31' AND time < TIMESTAMP '2016-04-05' GROUP BY ALL
+)
+SELECT c.*, CASE WHEN lab.user_id IS NULL THEN 0 ELSE 1 END AS label
+FROM cand c LEFT JOIN lab ON lab.user_id = c.user_id AND lab.sku_id = c.sku_id
+"""

@@ -111,3 +111,87 @@ def scoring_features(actions, users, products, reviews, cutoff, settings=DEFAULT
     """
     return feature_table(actions, users, products, reviews, [cutoff], settings,
                          labelled=False, target_only=True).drop("cutoff")
+
+
+def feature_table_sql(cutoff: str, labelled: bool = True, target_only: bool = False) -> str:
+    """DuckDB statement of the feature table at one cut-off over registered input views.
+
+    It restates the definition independently: four filtered counts, the
+    ratio rules with DuckDB's exact median, and left joins with the fills.
+    """
+    d = f"TIMESTAMP '{cutoff}'"
+    counts = ",\n".join(
+        f"    count(*) FILTER (WHERE type = {k} AND time >= {d} - INTERVAL {w} DAY)::BIGINT AS action_{k}_{w}"
+        for w in (15, 3, 2, 1) for k in (1, 2, 3, 4, 5, 6))
+
+    def ratio_ctes(key: str, prefix: str) -> str:
+        totals = ",\n".join(f"    count(*) FILTER (WHERE type = {k}) AS n{k}" for k in (1, 2, 3, 4, 5, 6))
+        meds = ",\n".join(f"    median(CASE WHEN n4 > 0 AND n{k} > 0 THEN n4::DOUBLE / n{k} END) AS m{k}"
+                          for k in RATIO_TYPES)
+        vals = ",\n".join(
+            f"    CASE WHEN n{k} > 0 THEN n4::DOUBLE / n{k} WHEN n4 = 0 THEN 0.0 ELSE coalesce(m{k}, 0.0) END "
+            f"AS {prefix}_{k}_ratio" for k in RATIO_TYPES)
+        return (f"{prefix}_t AS (\n  SELECT {key},\n{totals}\n  FROM user_actions\n"
+                f"  WHERE time >= TIMESTAMP '2016-02-01' AND time < {d} GROUP BY {key}\n),\n"
+                f"{prefix}_m AS (\n  SELECT\n{meds}\n  FROM {prefix}_t\n),\n"
+                f"{prefix}_r AS (\n  SELECT {key},\n{vals}\n  FROM {prefix}_t, {prefix}_m\n)")
+
+    label_cte = (f"lab AS (\n  SELECT user_id, sku_id, count(*) AS orders FROM user_actions\n"
+                 f"  WHERE type = 4 AND time >= {d} AND time < {d} + INTERVAL 5 DAY GROUP BY user_id, sku_id\n),\n"
+                 if labelled else "")
+    window_cols = ", ".join(f"c.action_{k}_{w}" for w in (15, 3, 2, 1) for k in (1, 2, 3, 4, 5, 6))
+    ratio_cols = ", ".join([f"coalesce(ur.user_{k}_ratio, 0.0) AS user_{k}_ratio" for k in RATIO_TYPES]
+                           + [f"coalesce(pr.product_{k}_ratio, 0.0) AS product_{k}_ratio" for k in RATIO_TYPES])
+    label_col = "CASE WHEN coalesce(lab.orders, 0) >= 1 THEN 1 ELSE 0 END AS label, " if labelled else ""
+    label_join = "LEFT JOIN lab ON lab.user_id = c.user_id AND lab.sku_id = c.sku_id\n" if labelled else ""
+    where = "WHERE c.cate = 8\n" if target_only else ""
+    return f"""
+WITH cand AS (
+  SELECT user_id, sku_id, cate, brand,
+{counts}
+  FROM user_actions
+  WHERE time >= {d} - INTERVAL 15 DAY AND time < {d}
+  GROUP BY user_id, sku_id, cate, brand
+),
+{label_cte}{ratio_ctes('user_id', 'user')},
+{ratio_ctes('sku_id', 'product')},
+uf AS (
+  SELECT user_id,
+    CASE age WHEN '-1' THEN -1 WHEN '15岁以下' THEN 0 WHEN '16-25岁' THEN 1 WHEN '26-35岁' THEN 2
+             WHEN '36-45岁' THEN 3 WHEN '46-55岁' THEN 4 WHEN '56岁以上' THEN 5 ELSE -1 END AS age,
+    CASE sex WHEN 0 THEN -1 WHEN 1 THEN 0 WHEN 2 THEN 1 ELSE -1 END AS sex,
+    coalesce(user_lv_cd, -1) AS user_lv_cd
+  FROM user_profiles
+),
+rv AS (
+  SELECT sku_id, max(comment_num) AS comment_num, max(has_bad_comment) AS has_bad_comment,
+         max(bad_comment_rate) AS bad_comment_rate
+  FROM review_snapshots
+  WHERE dt = (SELECT max(dt) FROM review_snapshots WHERE dt < DATE '{cutoff}')
+  GROUP BY sku_id
+)
+SELECT c.user_id, c.sku_id, c.cate, c.brand, {window_cols}, {label_col}{ratio_cols},
+  coalesce(uf.age, -1) AS age, coalesce(uf.sex, -1) AS sex, coalesce(uf.user_lv_cd, 1) AS user_lv_cd,
+  coalesce(p.a1, -1) AS a1, coalesce(p.a2, -1) AS a2, coalesce(p.a3, -1) AS a3,
+  coalesce(rv.comment_num, 0) AS comment_num, coalesce(rv.has_bad_comment, 0) AS has_bad_comment,
+  coalesce(rv.bad_comment_rate, 0.0) AS bad_comment_rate
+FROM cand c
+{label_join}LEFT JOIN user_r ur ON ur.user_id = c.user_id
+LEFT JOIN uf ON uf.user_id = c.user_id
+LEFT JOIN product_r pr ON pr.sku_id = c.sku_id
+LEFT JOIN product_catalog p ON p.sku_id = c.sku_id AND p.cate = c.cate AND p.brand = c.brand
+LEFT JOIN rv ON rv.sku_id = c.sku_id
+{where}"""
+
+
+# DuckDB statements of the labelled table at 2016-03-26 and the unlabelled
+# category-8 table at 2016-04-16.
+TRAINING_FEATURES_SQL = feature_table_sql("2016-03-26")
+SCORING_FEATURES_SQL = feature_table_sql("2016-04-16", labelled=False, target_only=True)
+
+# DuckDB statement of the even half sample of the labelled table at 2016-03-26.
+STRATIFIED_HALF_SAMPLE_SQL = f"""
+WITH f AS ({TRAINING_FEATURES_SQL}),
+n AS (SELECT *, row_number() OVER (PARTITION BY label ORDER BY user_id, sku_id, cate, brand) - 1 AS pos FROM f)
+SELECT * EXCLUDE (pos) FROM n WHERE pos % 2 = 0
+"""

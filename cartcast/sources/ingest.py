@@ -171,3 +171,36 @@ def validate_reviews(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
     bad = typed.join(conflicts, ["dt", "sku_id"], "left_semi").withColumn(
         "reason", F.lit("conflicting rows for one snapshot day and item"))
     return valid, bad
+
+
+# DuckDB statement of the rows ingest_action_log stores.
+INGEST_ACTION_LOG_SQL = """
+SELECT user_id, sku_id, time, model_id, type, cate, brand, CAST(time AS DATE) AS day
+FROM user_actions
+WHERE user_id IS NOT NULL AND sku_id IS NOT NULL AND time IS NOT NULL AND type IS NOT NULL
+  AND cate IS NOT NULL AND brand IS NOT NULL AND type BETWEEN 1 AND 6
+  AND time >= TIMESTAMP '2016-02-01' AND time < TIMESTAMP '2016-04-16'
+"""
+
+# DuckDB statement of ingest_user_profiles.
+INGEST_USER_PROFILES_SQL = """
+SELECT user_id,
+  CASE WHEN age IS NULL OR trim(age) = '' OR upper(trim(age)) = 'NULL' THEN NULL ELSE age END AS age,
+  sex, user_lv_cd, user_reg_tm
+FROM user_profiles
+"""
+
+# DuckDB statement of ingest_product_catalog.
+INGEST_PRODUCT_CATALOG_SQL = """
+SELECT * FROM product_catalog
+WHERE sku_id IS NOT NULL AND a1 IN (-1, 1, 2, 3) AND a2 IN (-1, 1, 2) AND a3 IN (-1, 1, 2)
+  AND cate IS NOT NULL AND brand IS NOT NULL
+"""
+
+# DuckDB statement of ingest_review_snapshots.
+INGEST_REVIEW_SNAPSHOTS_SQL = """
+SELECT dt, sku_id, any_value(comment_num) AS comment_num, any_value(has_bad_comment) AS has_bad_comment,
+       any_value(bad_comment_rate) AS bad_comment_rate
+FROM (SELECT DISTINCT * FROM review_snapshots)
+GROUP BY dt, sku_id HAVING count(*) = 1
+"""
