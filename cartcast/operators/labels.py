@@ -11,32 +11,46 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.functions.timeframe import cutoff_frame, day_of, filter_time
+from cartcast.functions.timeframe import cutoff_frame, filter_time
+from cartcast.operators.windows import daily_events
 from cartcast.settings import DEFAULT_SETTINGS, ORDER_TYPE, to_date
 
 
-def _orders_in_horizons(actions: DataFrame, cutoffs, horizon_days: int) -> DataFrame:
-    """Order rows paired with every cut-off whose horizon holds their day."""
+def _orders_in_horizons(events: DataFrame, cutoffs, horizon_days: int) -> DataFrame:
+    """Daily order counts paired with every cut-off whose horizon holds their day."""
     dates = sorted({to_date(c) for c in cutoffs})
-    rows = filter_time(actions, dates[0], dates[-1] + dt.timedelta(days=horizon_days)) \
-        .where(F.col("type") == ORDER_TYPE) \
-        .withColumn("day", day_of(F.col("time")))
+    rows = events.where((F.col("day") >= F.lit(dates[0]))
+                        & (F.col("day") < F.lit(dates[-1] + dt.timedelta(days=horizon_days)))
+                        & (F.col(f"action_{ORDER_TYPE}") > 0))
     if len(dates) == 1:
-        return rows.withColumn("cutoff", F.lit(dates[0]))
-    cut = F.broadcast(cutoff_frame(actions.sparkSession, dates))
+        return rows.where(F.col("day") < F.lit(dates[0] + dt.timedelta(days=horizon_days))) \
+            .withColumn("cutoff", F.lit(dates[0]))
+    cut = F.broadcast(cutoff_frame(events.sparkSession, dates))
     cond = (rows["day"] >= cut["cutoff"]) & (rows["day"] < F.date_add(cut["cutoff"], horizon_days))
     return rows.join(cut, cond, "inner")
 
 
+def event_labels(events: DataFrame, cutoffs, horizon_days: int = DEFAULT_SETTINGS.horizon_days) -> DataFrame:
+    """:func:`purchase_labels` from daily events (raw one-hot rows or stored daily counts)."""
+    orders = _orders_in_horizons(events, cutoffs, horizon_days)
+    return orders.groupBy("cutoff", "user_id", "sku_id").agg(
+        F.max("cate").alias("cate"), F.max("brand").alias("brand"),
+        F.lit(1).alias("label"), F.sum(F.col(f"action_{ORDER_TYPE}")).cast("long").alias("orders"))
+
+
+def _horizon_rows(actions: DataFrame, cutoffs, horizon_days: int) -> DataFrame:
+    dates = sorted({to_date(c) for c in cutoffs})
+    rows = filter_time(actions, dates[0], dates[-1] + dt.timedelta(days=horizon_days)) \
+        .where(F.col("type") == ORDER_TYPE)
+    return daily_events(rows)
+
+
 def purchase_labels(actions: DataFrame, cutoffs, horizon_days: int = DEFAULT_SETTINGS.horizon_days) -> DataFrame:
     """(cutoff, user, item) ordered in the horizon, any category, with the order count.
 
     ``cate`` and ``brand`` are the largest among the orders; ``label`` is 1.
     """
-    orders = _orders_in_horizons(actions, cutoffs, horizon_days)
-    return orders.groupBy("cutoff", "user_id", "sku_id").agg(
-        F.max("cate").alias("cate"), F.max("brand").alias("brand"),
-        F.lit(1).alias("label"), F.count(F.lit(1)).alias("orders"))
+    return event_labels(_horizon_rows(actions, cutoffs, horizon_days), cutoffs, horizon_days)
 
 
 def label_value(orders_col, mode: str = "any"):
@@ -65,7 +79,8 @@ def ground_truth(actions: DataFrame, products: DataFrame, cutoffs,
                  horizon_days: int = DEFAULT_SETTINGS.horizon_days,
                  target_cate: int = DEFAULT_SETTINGS.target_cate) -> DataFrame:
     """(cutoff, user, item) actually ordered in the horizon: target category, catalogue items."""
-    orders = _orders_in_horizons(actions.where(F.col("cate") == target_cate), cutoffs, horizon_days)
+    orders = _orders_in_horizons(_horizon_rows(actions.where(F.col("cate") == target_cate), cutoffs, horizon_days),
+                                 cutoffs, horizon_days)
     pairs = orders.select("cutoff", "user_id", "sku_id").distinct()
     return pairs.join(catalog_items(products), "sku_id", "left_semi").select("cutoff", "user_id", "sku_id")
 

@@ -19,27 +19,38 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartcast.functions.encoding import type_indicator
-from cartcast.functions.timeframe import cutoff_frame, day_of, filter_time
+from cartcast.functions.timeframe import cutoff_frame, filter_time
+from cartcast.operators.windows import daily_events
 from cartcast.settings import ACTION_TYPES, DEFAULT_SETTINGS, ORDER_TYPE, RATIO_TYPES, to_date
 
 # Sketch accuracy: rank error at most m / ACCURACY for m values.
 SKETCH_ACCURACY = 10000
 
 
-def entity_totals(actions: DataFrame, key: str, cutoffs, history_start=DEFAULT_SETTINGS.history_start) -> DataFrame:
-    """Per (cutoff, entity): rows of each action type in ``[history_start, cutoff)``."""
+def event_totals(events: DataFrame, key: str, cutoffs, history_start=DEFAULT_SETTINGS.history_start) -> DataFrame:
+    """Per (cutoff, entity): actions of each type on days ``history_start .. cutoff - 1``.
+
+    ``events`` has ``key``, ``day`` and ``action_1..action_6`` weights: the raw
+    log as :func:`cartcast.operators.windows.daily_events` or stored daily counts.
+    """
     dates = sorted({to_date(c) for c in cutoffs})
     start = to_date(history_start)
-    rows = filter_time(actions, start, dates[-1]).select(key, day_of(F.col("time")).alias("day"), "type")
+    rows = events.where((F.col("day") >= F.lit(start)) & (F.col("day") < F.lit(dates[-1]))) \
+        .select(key, "day", *[f"action_{k}" for k in ACTION_TYPES])
     if len(dates) == 1:
         paired = rows.withColumn("cutoff", F.lit(dates[0]))
     else:
-        cut = F.broadcast(cutoff_frame(actions.sparkSession, dates))
+        cut = F.broadcast(cutoff_frame(events.sparkSession, dates))
         paired = rows.join(cut, rows["day"] < cut["cutoff"], "inner")
     return paired.groupBy("cutoff", key).agg(
-        *[F.sum(type_indicator(F.col("type"), k)).cast("long").alias(f"n{k}") for k in ACTION_TYPES]
-    )
+        *[F.sum(F.col(f"action_{k}")).cast("long").alias(f"n{k}") for k in ACTION_TYPES])
+
+
+def entity_totals(actions: DataFrame, key: str, cutoffs, history_start=DEFAULT_SETTINGS.history_start) -> DataFrame:
+    """Per (cutoff, entity): rows of each action type in ``[history_start, cutoff)`` of the raw log."""
+    dates = sorted({to_date(c) for c in cutoffs})
+    rows = filter_time(actions, to_date(history_start), dates[-1])
+    return event_totals(daily_events(rows), key, dates, history_start)
 
 
 def _finite_ratios_long(totals: DataFrame, key: str) -> DataFrame:
@@ -68,13 +79,19 @@ def exact_medians(values: DataFrame, group_cols: list[str], value_col: str = "r"
     ).select(*group_cols, "entities", F.col("q")[0].alias("lo"), F.col("q")[1].alias("hi"))
     # One row per group: bounded by the number of cut-offs times ratio types.
     banded = values.join(F.broadcast(stats), list(group_cols), "inner")
-    below = banded.groupBy(*group_cols).agg(F.count_if(F.col(value_col) < F.col("lo")).alias("below"))
-    hist = (banded.where((F.col(value_col) >= F.col("lo")) & (F.col(value_col) <= F.col("hi")))
-            .groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("n")))
-    w = Window.partitionBy(*group_cols).orderBy(value_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (hist.join(F.broadcast(stats.join(below, list(group_cols))), list(group_cols))
-              .withColumn("upto", F.col("below") + F.sum("n").over(w))
-              .withColumn("first", F.col("upto") - F.col("n")))
+    # Values below the band collapse onto one key that sorts first, values
+    # above it onto one that sorts last; inside it, each distinct value keeps
+    # its own key. The histogram is bounded by the band, not by the data.
+    v = F.col(value_col)
+    place = F.when(v < F.col("lo"), F.lit(-1)).when(v > F.col("hi"), F.lit(1)).otherwise(F.lit(0))
+    hist = (banded.groupBy(*group_cols, place.alias("_place"),
+                           F.when(place == 0, v).alias(value_col), "entities")
+            .agg(F.count(F.lit(1)).alias("n")))
+    w = (Window.partitionBy(*group_cols).orderBy("_place", value_col)
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = (hist.withColumn("upto", F.sum("n").over(w))
+              .withColumn("first", F.col("upto") - F.col("n"))
+              .where(F.col("_place") == 0))
     lower_rank = F.floor((F.col("entities") - 1) / 2)
     upper_rank = F.floor(F.col("entities") / 2)
 

@@ -11,22 +11,28 @@ keys with any action in the longest window before ``d``. Each gets:
   matches on item, category and brand);
 * the review state of the latest snapshot before d (0 when absent).
 
-The label is 1 when the pair was ordered in ``[d, d + horizon)``. Everything
-is one lazy plan: the log is reduced by aggregation before any join, and the
-joins run in an order that lets adaptive execution broadcast the small sides
-(profiles, catalogue, review state, labels) at run time.
+The label is 1 when the pair was ordered in ``[d, d + horizon)``. Every
+boundary is at midnight, so all counts are sums over daily per-pair counts:
+the log is scanned once and reduced to that table, and the window counts,
+labels and user and item totals all aggregate it. The joins come after the
+aggregations, in an order that lets adaptive execution broadcast the small
+sides (profiles, catalogue, review state, labels) at run time.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartcast.functions.timeframe import filter_time
 from cartcast.operators.dimensions import product_attributes, user_features
-from cartcast.operators.labels import label_value, purchase_labels
-from cartcast.operators.ratios import conversion_ratios, entity_totals
+from cartcast.operators.labels import event_labels, label_value
+from cartcast.operators.ratios import conversion_ratios, event_totals
 from cartcast.operators.reviews import REVIEW_COLUMNS, reviews_as_of
-from cartcast.operators.windows import log_window_counts, window_column_names
+from cartcast.operators.windows import daily_pair_counts, window_column_names, window_counts
+from cartcast.session import ensure_checkpoint_dir
 from cartcast.settings import DEFAULT_SETTINGS, KEYS, RATIO_TYPES, to_date
 
 USER_RATIO_COLUMNS = [f"user_{k}_ratio" for k in RATIO_TYPES]
@@ -48,30 +54,49 @@ def output_columns(labelled: bool, with_cutoff: bool, windows=DEFAULT_SETTINGS.w
     return cols + USER_RATIO_COLUMNS + PRODUCT_RATIO_COLUMNS + PROFILE_COLUMNS
 
 
+def daily_counts_for(actions: DataFrame, cutoffs, settings=DEFAULT_SETTINGS, labelled: bool = True) -> DataFrame:
+    """Daily per-pair counts covering every interval a feature build reads, checkpointed.
+
+    One scan of the log, reduced by an aggregation, replaces four scans
+    (window counts, labels, user and item totals). The result is written to
+    the cluster's checkpoint folder so the four consumers read it once more
+    instead of recomputing it, and its lineage no longer reaches the log.
+    """
+    dates = sorted({to_date(c) for c in cutoffs})
+    first = min(to_date(settings.history_start), dates[0] - dt.timedelta(days=settings.longest_window))
+    last = dates[-1] + dt.timedelta(days=settings.horizon_days if labelled else 0)
+    ensure_checkpoint_dir(actions.sparkSession)
+    return daily_pair_counts(filter_time(actions, first, last)).checkpoint(eager=True)
+
+
 def feature_table(actions: DataFrame, users: DataFrame, products: DataFrame, reviews: DataFrame,
                   cutoffs, settings=DEFAULT_SETTINGS, labelled: bool = True,
-                  target_only: bool = False) -> DataFrame:
+                  target_only: bool = False, daily: DataFrame | None = None) -> DataFrame:
     """Feature rows for every cut-off in ``cutoffs``, keyed by ``cutoff`` and the four keys.
 
-    ``target_only`` keeps the target category's candidates; ratios and their
-    medians still cover every category and user.
+    ``daily`` is a stored daily per-pair count table (as kept by the upsert or
+    streaming jobs); without it one is derived from ``actions``. Labels need
+    the days up to the last cut-off plus the horizon. ``target_only`` keeps
+    the target category's candidates; ratios and their medians still cover
+    every category and user.
     """
     dates = sorted({to_date(c) for c in cutoffs})
-    counts = log_window_counts(actions, dates, settings.windows)
+    if daily is None:
+        daily = daily_counts_for(actions, dates, settings, labelled)
+    counts = window_counts(daily, dates, settings.windows)
     if target_only:
         # A predicate on a grouping key: Catalyst moves it below the aggregation.
         counts = counts.where(F.col("cate") == settings.target_cate)
     rows = counts
     if labelled:
-        labels = purchase_labels(actions, dates, settings.horizon_days) \
-            .select("cutoff", "user_id", "sku_id", "orders")
+        labels = event_labels(daily, dates, settings.horizon_days).select("cutoff", "user_id", "sku_id", "orders")
         rows = rows.join(labels, ["cutoff", "user_id", "sku_id"], "left") \
             .withColumn("label", label_value(F.coalesce(F.col("orders"), F.lit(0)), settings.label_mode)) \
             .drop("orders")
     user_ratios = conversion_ratios(
-        entity_totals(actions, "user_id", dates, settings.history_start), "user_id", "user", dates)
+        event_totals(daily, "user_id", dates, settings.history_start), "user_id", "user", dates)
     item_ratios = conversion_ratios(
-        entity_totals(actions, "sku_id", dates, settings.history_start), "sku_id", "product", dates)
+        event_totals(daily, "sku_id", dates, settings.history_start), "sku_id", "product", dates)
     profile = user_features(users, settings)
     catalog = product_attributes(products).select(
         "sku_id", "a1", "a2", "a3", F.col("cate").alias("_cat_cate"), F.col("brand").alias("_cat_brand"))
