@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cartcast.functions.timeframe import cutoff_frame, filter_time
 from cartcast.operators.windows import daily_events
+from cartcast.session import materialize
 from cartcast.settings import ACTION_TYPES, DEFAULT_SETTINGS, ORDER_TYPE, RATIO_TYPES, to_date
 
 # Sketch accuracy: rank error at most m / ACCURACY for m values.
@@ -32,18 +33,38 @@ def event_totals(events: DataFrame, key: str, cutoffs, history_start=DEFAULT_SET
 
     ``events`` has ``key``, ``day`` and ``action_1..action_6`` weights: the raw
     log as :func:`cartcast.operators.windows.daily_events` or stored daily counts.
+
+    The cut-offs split the history into segments; segment ``s`` holds the
+    days on or after ``s`` of the cut-offs and before the next one. A single
+    aggregation per entity sums each segment separately, and the totals at
+    the ``j``-th cut-off are the sums of segments ``0..j``. No row is copied
+    per cut-off, so the shuffle does not grow with the number of cut-offs.
+    An entity appears at a cut-off when it has any event before it.
     """
     dates = sorted({to_date(c) for c in cutoffs})
     start = to_date(history_start)
-    rows = events.where((F.col("day") >= F.lit(start)) & (F.col("day") < F.lit(dates[-1]))) \
-        .select(key, "day", *[f"action_{k}" for k in ACTION_TYPES])
-    if len(dates) == 1:
-        paired = rows.withColumn("cutoff", F.lit(dates[0]))
-    else:
-        cut = F.broadcast(cutoff_frame(events.sparkSession, dates))
-        paired = rows.join(cut, rows["day"] < cut["cutoff"], "inner")
-    return paired.groupBy("cutoff", key).agg(
-        *[F.sum(F.col(f"action_{k}")).cast("long").alias(f"n{k}") for k in ACTION_TYPES])
+    rows = events.where((F.col("day") >= F.lit(start)) & (F.col("day") < F.lit(dates[-1])))
+    segment = F.lit(0)
+    for c in dates[:-1]:
+        segment = segment + F.when(F.col("day") >= F.lit(c), F.lit(1)).otherwise(F.lit(0))
+    rows = rows.select(key, segment.alias("_seg"), *[f"action_{k}" for k in ACTION_TYPES])
+    aggs = []
+    for s in range(len(dates)):
+        inside = F.col("_seg") == s
+        aggs.append(F.count(F.when(inside, F.lit(1))).alias(f"_e{s}"))
+        aggs += [F.sum(F.when(inside, F.col(f"action_{k}"))).alias(f"_n{k}_{s}") for k in ACTION_TYPES]
+    per_entity = rows.groupBy(key).agg(*aggs)
+    entries = F.array(*[
+        F.struct(F.lit(s).alias("seg"), F.lit(c).alias("cutoff"), F.col(f"_e{s}").alias("events"),
+                 *[F.coalesce(F.col(f"_n{k}_{s}"), F.lit(0)).cast("long").alias(f"n{k}") for k in ACTION_TYPES])
+        for s, c in enumerate(dates)])
+    segments = per_entity.select(key, F.explode(entries).alias("t")).select(key, "t.*")
+    # Partitioned by the aggregation key, so it reuses the aggregation's
+    # partitioning; each window holds one row per cut-off.
+    w = Window.partitionBy(key).orderBy("seg").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = segments.select(key, "cutoff", F.sum("events").over(w).alias("events"),
+                              *[F.sum(f"n{k}").over(w).alias(f"n{k}") for k in ACTION_TYPES])
+    return running.where(F.col("events") > 0).select("cutoff", key, *[f"n{k}" for k in ACTION_TYPES])
 
 
 def entity_totals(actions: DataFrame, key: str, cutoffs, history_start=DEFAULT_SETTINGS.history_start) -> DataFrame:
@@ -66,11 +87,34 @@ def _finite_ratios_long(totals: DataFrame, key: str) -> DataFrame:
             .where(F.col("r").isNotNull()))
 
 
+# Groups up to this many values take Spark's exact median in one
+# aggregation; its memory is bounded by the group's value count.
+DIRECT_MEDIAN_LIMIT = 1_000_000
+
+
 def exact_medians(values: DataFrame, group_cols: list[str], value_col: str = "r",
-                  accuracy: int = SKETCH_ACCURACY) -> DataFrame:
+                  accuracy: int = SKETCH_ACCURACY, direct_limit: int = DIRECT_MEDIAN_LIMIT) -> DataFrame:
     """Exact median per group (mean of the two middle values for even counts).
 
     Output: ``group_cols``, ``entities`` (values in the group) and ``median``.
+    The group sizes are counted first (one row per group reaches the driver).
+    When every group is within ``direct_limit`` values, one aggregation with
+    Spark's exact median answers; otherwise the sketch band below does.
+    """
+    sizes = values.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("entities"))
+    largest = sizes.agg(F.max("entities")).first()[0] or 0
+    if largest <= direct_limit:
+        return values.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("entities"),
+                                              F.median(value_col).alias("median"))
+    return banded_medians(values, group_cols, value_col, accuracy)
+
+
+def banded_medians(values: DataFrame, group_cols: list[str], value_col: str = "r",
+                   accuracy: int = SKETCH_ACCURACY) -> DataFrame:
+    """Exact medians of groups of any size with memory bounded by the sketch error.
+
+    The approximate quantiles at 0.5 -+ 3 / accuracy bracket the middle ranks;
+    only values inside that band are counted one by one.
     """
     margin = 3.0 / accuracy
     stats = values.groupBy(*group_cols).agg(
@@ -138,8 +182,19 @@ def ratio_medians(totals: DataFrame, key: str, entity: str, cutoffs, exact: bool
                     F.coalesce(F.col("filled"), F.lit(0)).cast("long").alias("filled")))
 
 
+def materialized(totals: DataFrame) -> DataFrame:
+    """Write per-entity totals to the checkpoint folder once.
+
+    The medians, the fill counts and the final ratios all read the totals;
+    one materialised copy (one row per entity and cut-off, far smaller than
+    the log) replaces recomputing them from the log for each reader.
+    """
+    return materialize(totals, "totals")
+
+
 def conversion_ratios(totals: DataFrame, key: str, prefix: str, cutoffs) -> DataFrame:
     """``{prefix}_{k}_ratio`` per (cutoff, entity), no null, NaN or infinity."""
+    totals = materialized(totals)
     medians = ratio_medians(totals, key, prefix, cutoffs)
     wide = medians.groupBy("cutoff").agg(
         *[F.max(F.when(F.col("k") == k, F.col("median"))).alias(f"m{k}") for k in RATIO_TYPES])
@@ -167,8 +222,10 @@ def product_conversion_ratios(actions: DataFrame, cutoffs, history_start=DEFAULT
 def all_ratio_medians(actions: DataFrame, cutoffs, history_start=DEFAULT_SETTINGS.history_start,
                       exact: bool = True) -> DataFrame:
     """Ten rows per cut-off: entity 'user' or 'product' times k in 1, 2, 3, 5, 6."""
-    users = ratio_medians(entity_totals(actions, "user_id", cutoffs, history_start), "user_id", "user", cutoffs, exact)
-    items = ratio_medians(entity_totals(actions, "sku_id", cutoffs, history_start), "sku_id", "product", cutoffs, exact)
+    users = ratio_medians(materialized(entity_totals(actions, "user_id", cutoffs, history_start)), "user_id", "user",
+                          cutoffs, exact)
+    items = ratio_medians(materialized(entity_totals(actions, "sku_id", cutoffs, history_start)), "sku_id", "product",
+                          cutoffs, exact)
     return users.unionByName(items).select("cutoff", "entity", "k", "median", "entities", "filled")
 
 

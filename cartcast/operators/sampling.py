@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.session import ensure_checkpoint_dir
+from cartcast.session import materialize
 from cartcast.settings import DEFAULT_SETTINGS, KEYS
 
 
@@ -31,15 +31,14 @@ def ordered_positions(df: DataFrame, group_cols: list[str], order_cols: list[str
     repeatable.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [*group_cols, *order_cols]
     numbered = (df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
                 .withColumn("_pid", F.spark_partition_id())
                 # The id holds the partition in its upper bits and the row's
                 # place within the sorted partition in its lower 33 bits.
-                .withColumn("_idx", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33))
-                .checkpoint(eager=True))
+                .withColumn("_idx", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33)))
+    numbered = materialize(numbered, "positions")
     per_part = numbered.groupBy("_pid", *group_cols).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first"))
     # Partitions x groups rows: bounded by the partition count times the groups.

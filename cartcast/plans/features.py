@@ -32,7 +32,7 @@ from cartcast.operators.labels import event_labels, label_value
 from cartcast.operators.ratios import conversion_ratios, event_totals
 from cartcast.operators.reviews import REVIEW_COLUMNS, reviews_as_of
 from cartcast.operators.windows import daily_pair_counts, window_column_names, window_counts
-from cartcast.session import ensure_checkpoint_dir
+from cartcast.session import materialize
 from cartcast.settings import DEFAULT_SETTINGS, KEYS, RATIO_TYPES, to_date
 
 USER_RATIO_COLUMNS = [f"user_{k}_ratio" for k in RATIO_TYPES]
@@ -58,15 +58,14 @@ def daily_counts_for(actions: DataFrame, cutoffs, settings=DEFAULT_SETTINGS, lab
     """Daily per-pair counts covering every interval a feature build reads, checkpointed.
 
     One scan of the log, reduced by an aggregation, replaces four scans
-    (window counts, labels, user and item totals). The result is written to
-    the cluster's checkpoint folder so the four consumers read it once more
+    (window counts, labels, user and item totals). The result is written
+    once under the cluster's checkpoint folder so the four consumers read it
     instead of recomputing it, and its lineage no longer reaches the log.
     """
     dates = sorted({to_date(c) for c in cutoffs})
     first = min(to_date(settings.history_start), dates[0] - dt.timedelta(days=settings.longest_window))
     last = dates[-1] + dt.timedelta(days=settings.horizon_days if labelled else 0)
-    ensure_checkpoint_dir(actions.sparkSession)
-    return daily_pair_counts(filter_time(actions, first, last)).checkpoint(eager=True)
+    return materialize(daily_pair_counts(filter_time(actions, first, last)), "daily-pair-counts")
 
 
 def feature_table(actions: DataFrame, users: DataFrame, products: DataFrame, reviews: DataFrame,

@@ -65,3 +65,17 @@ def local_session(app: str = "cartcast", cores: int | str = "*", shuffle_partiti
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet under the checkpoint folder and read it back.
+
+    This cuts the lineage like a checkpoint, but computes the input once and
+    lets later readers prune columns and push filters into the scan. Each
+    call writes a new folder, so concurrent runs never share one.
+    """
+    spark = df.sparkSession
+    base = ensure_checkpoint_dir(spark).rstrip("/")
+    path = f"{base}/cartcast-{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -102,7 +102,10 @@ def test_split_is_repeatable_and_near_share(inputs):
 def test_exact_median_matches_numpy(spark, pairs):
     values = [n4 / nk for n4, nk in pairs]
     df = spark.createDataFrame([(1, v) for v in values], "g int, r double")
-    got = ratios.exact_medians(df, ["g"], "r", accuracy=20).collect()[0]
+    got = ratios.banded_medians(df, ["g"], "r", accuracy=20).collect()[0]
+    assert got.entities == len(values)
+    assert math.isclose(got.median, float(np.median(values)), rel_tol=1e-12)
+    got = ratios.exact_medians(df, ["g"], "r").collect()[0]
     assert got.entities == len(values)
     assert math.isclose(got.median, float(np.median(values)), rel_tol=1e-12)
 
@@ -111,7 +114,7 @@ def test_exact_median_band_on_many_values(spark):
     rng = np.random.default_rng(7)
     values = (rng.integers(1, 50, 30001) / rng.integers(1, 60, 30001)).tolist()
     df = spark.createDataFrame([(0, v) for v in values], "g int, r double")
-    got = ratios.exact_medians(df, ["g"], "r", accuracy=1000).collect()[0]
+    got = ratios.exact_medians(df, ["g"], "r", accuracy=1000, direct_limit=100).collect()[0]
     assert math.isclose(got.median, float(np.median(values)), rel_tol=1e-12)
 
 
