@@ -429,3 +429,8 @@ def streaming_user_action_totals(spark: SparkSession, data_dir: str) -> DataFram
     out = output_dir(spark, data_dir, "stream_user_totals")
     return aggregates.stream_user_totals(spark, tables.table_path(data_dir, "user_actions"), f"{out}/table",
                                          f"{out}/_checkpoint")
+
+
+def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class balance of the candidates at the eight training cut-offs."""
+    return counts.label_balance(tables.actions(spark, data_dir), TRAINING_CUTOFFS, S)

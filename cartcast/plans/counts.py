@@ -40,3 +40,48 @@ WITH cand AS (
 SELECT c.*, CASE WHEN lab.user_id IS NULL THEN 0 ELSE 1 END AS label
 FROM cand c LEFT JOIN lab ON lab.user_id = c.user_id AND lab.sku_id = c.sku_id
 """
+
+
+def label_balance(actions: DataFrame, cutoffs, settings=DEFAULT_SETTINGS) -> DataFrame:
+    """Per cut-off: candidates, positives and their share, overall and in the target category.
+
+    The class balance of the training rows decides how the purchase threshold
+    and any class weighting should be set; it is read from the window counts
+    and labels alone, without building the full feature table.
+    """
+    rows = labelled_window_counts(actions, cutoffs, settings)
+    target = F.col("cate") == settings.target_cate
+    agg = rows.groupBy("cutoff").agg(
+        F.count(F.lit(1)).alias("candidates"), F.sum("label").cast("long").alias("positives"),
+        F.count_if(target).alias("target_candidates"),
+        F.coalesce(F.sum(F.when(target, F.col("label"))), F.lit(0)).cast("long").alias("target_positives"))
+    return agg.select("cutoff", "candidates", "positives",
+                      (F.col("positives") / F.col("candidates")).alias("positive_share"),
+                      "target_candidates", "target_positives",
+                      F.when(F.col("target_candidates") == 0, F.lit(0.0))
+                      .otherwise(F.col("target_positives") / F.col("target_candidates")).alias("target_positive_share"))
+
+
+# DuckDB statement of label_balance over the eight training cut-offs.
+LABEL_BALANCE_SQL = """
+WITH c(cutoff) AS (VALUES """ + ", ".join(
+    f"(DATE '{d}')" for d in ("2016-03-26", "2016-03-21", "2016-03-16", "2016-03-11", "2016-03-06", "2016-03-01",
+                             "2016-02-25", "2016-02-20")) + """),
+cand AS (
+  SELECT DISTINCT c.cutoff, a.user_id, a.sku_id, a.cate, a.brand
+  FROM user_actions a JOIN c ON a.time >= c.cutoff - INTERVAL 15 DAY AND a.time < c.cutoff
+), lab AS (
+  SELECT DISTINCT c.cutoff, a.user_id, a.sku_id
+  FROM user_actions a JOIN c ON a.time >= c.cutoff AND a.time < c.cutoff + INTERVAL 5 DAY WHERE a.type = 4
+), l AS (
+  SELECT cand.*, CASE WHEN lab.user_id IS NULL THEN 0 ELSE 1 END AS label
+  FROM cand LEFT JOIN lab USING (cutoff, user_id, sku_id)
+)
+SELECT cutoff, count(*)::BIGINT AS candidates, sum(label)::BIGINT AS positives, sum(label)::DOUBLE / count(*) AS positive_share,
+       count(*) FILTER (WHERE cate = 8)::BIGINT AS target_candidates,
+       coalesce(sum(label) FILTER (WHERE cate = 8), 0)::BIGINT AS target_positives,
+       CASE WHEN count(*) FILTER (WHERE cate = 8) = 0 THEN 0.0
+            ELSE coalesce(sum(label) FILTER (WHERE cate = 8), 0)::DOUBLE / count(*) FILTER (WHERE cate = 8) END
+         AS target_positive_share
+FROM l GROUP BY cutoff
+"""
