@@ -6,8 +6,9 @@ cut-off into one task, so positions are computed in a distributed way:
 
 1. range-partition the rows by (group, order keys) and sort each partition;
 2. number rows inside each partition and count each group per partition
-   (a table of partitions x groups, small enough to broadcast);
-3. add to each row the rows of its group in earlier partitions.
+   (one row per partition and group, small enough to broadcast);
+3. add to each row the rows of its group in earlier partitions, a running
+   sum over that small table.
 
 Range partitioning splits even a single hot user across tasks. The numbered
 rows are checkpointed to the cluster's checkpoint folder so the statistics and
@@ -16,7 +17,7 @@ the rows come from one materialised partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartcast.session import materialize
@@ -41,17 +42,11 @@ def ordered_positions(df: DataFrame, group_cols: list[str], order_cols: list[str
     numbered = materialize(numbered, "positions")
     per_part = numbered.groupBy("_pid", *group_cols).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first"))
-    # Partitions x groups rows: bounded by the partition count times the groups.
-    later = per_part.select(*[F.col(g).alias(f"_g_{g}") for g in group_cols], F.col("_pid").alias("_p2"))
-    earlier = per_part.select(*[F.col(g).alias(f"_e_{g}") for g in group_cols], F.col("_pid").alias("_p1"),
-                              F.col("_n").alias("_n1"))
-    cond = F.col("_p1") < F.col("_p2")
-    for g in group_cols:
-        cond = cond & F.col(f"_e_{g}").eqNullSafe(F.col(f"_g_{g}"))
-    offsets = (later.join(earlier, cond, "left")
-               .groupBy("_p2", *[f"_g_{g}" for g in group_cols])
-               .agg(F.coalesce(F.sum("_n1"), F.lit(0)).alias("_offset"))
-               .select(F.col("_p2").alias("_pid"), *[F.col(f"_g_{g}").alias(g) for g in group_cols], "_offset"))
+    # One row per (partition, group): a window per group spans at most the
+    # partition count, and each row learns how many rows of its group lie
+    # in earlier partitions.
+    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select("_pid", *group_cols, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     stats = per_part.join(offsets, ["_pid", *group_cols], "inner").select("_pid", *group_cols, "_offset", "_first")
     keyed = numbered.join(F.broadcast(stats), ["_pid", *group_cols], "inner")
     return keyed.withColumn(position_col, F.col("_offset") + F.col("_idx") - F.col("_first")) \

@@ -65,7 +65,10 @@ def daily_counts_for(actions: DataFrame, cutoffs, settings=DEFAULT_SETTINGS, lab
     dates = sorted({to_date(c) for c in cutoffs})
     first = min(to_date(settings.history_start), dates[0] - dt.timedelta(days=settings.longest_window))
     last = dates[-1] + dt.timedelta(days=settings.horizon_days if labelled else 0)
-    return materialize(daily_pair_counts(filter_time(actions, first, last)), "daily-pair-counts")
+    daily = daily_pair_counts(filter_time(actions, first, last))
+    # Sorting each task's rows by day gives every Parquet row group a narrow
+    # day range, so the window and label reads skip most of them.
+    return materialize(daily.sortWithinPartitions("day"), "daily-pair-counts")
 
 
 def feature_table(actions: DataFrame, users: DataFrame, products: DataFrame, reviews: DataFrame,
