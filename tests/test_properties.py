@@ -126,3 +126,16 @@ def test_approx_medians_within_rank_bounds(spark, sf001):
         assert approx[key].entities == e.entities and approx[key].filled == e.filled
         if e.entities:
             assert approx[key].median is not None
+
+
+def test_features_from_stored_daily_counts_equal_features_from_the_log(inputs, tmp_path):
+    from cartcast.streaming.aggregates import merge_daily_pair_counts, read_daily_pair_counts
+    a, u, p, r = inputs
+    table = str(tmp_path / "daily")
+    dealt = a.withColumn("b", F.pmod(F.xxhash64(*a.columns), F.lit(2)))
+    for b in (1, 0):
+        merge_daily_pair_counts(dealt.where(F.col("b") == b).drop("b"), table, f"b{b}")
+    dates = [dt.date(2016, 3, 26), dt.date(2016, 3, 31)]
+    keys = ["cutoff", "user_id", "sku_id", "cate", "brand"]
+    stored = features.feature_table(a, u, p, r, dates, daily=read_daily_pair_counts(a.sparkSession, table))
+    assert _rows(stored, keys) == _rows(features.feature_table(a, u, p, r, dates), keys)
