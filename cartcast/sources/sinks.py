@@ -47,7 +47,7 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def write_submission(picks: DataFrame, folder: str, single_file: bool = True,
+def write_submission(picks: DataFrame, folder: str, single_file: bool = False,
                      now: dt.datetime | None = None) -> tuple[str, DataFrame]:
     """Write picks as CSV with header ``user_id,sku_id``, ordered by user; return (path, rows).
 
