@@ -1,8 +1,8 @@
 """Log aggregates kept up to date batch by batch or from a stream.
 
-Daily pair counts are stored partitioned by ``day``: a late row adds to the
-day of its time, however late it arrives, because each merge rewrites the
-days its batch touches. Per-user totals are stored in hash buckets of
+Daily pair counts are stored partitioned by ``day`` and a hash bucket of the
+pair: a late row adds to the day of its time, however late it arrives,
+because each merge rewrites the (day, bucket) cells its batch touches. Per-user totals are stored in hash buckets of
 ``user_id``. Both are merged by :mod:`cartcast.streaming.merge`, so a batch
 replayed after a failure changes nothing, and no streaming state grows with
 the number of days or users.
@@ -20,13 +20,21 @@ from cartcast.streaming.source import read_action_stream
 from cartcast.streaming.merge import merge_aggregates
 
 PAIR_KEYS = ["day", *KEYS]
+# Hash buckets per day of the stored daily counts; raise for very large days.
+PAIR_BUCKETS = 8
 USER_BUCKETS = 64
 TOTAL_COLUMNS = [f"n{k}" for k in ACTION_TYPES]
 
 
-def merge_daily_pair_counts(rows: DataFrame, table_path: str, batch_id: str) -> bool:
-    """Add a batch of log rows to the stored daily per-pair counts."""
-    return merge_aggregates(daily_pair_counts(rows), table_path, batch_id, PAIR_KEYS, "day",
+def merge_daily_pair_counts(rows: DataFrame, table_path: str, batch_id: str, buckets: int = PAIR_BUCKETS) -> bool:
+    """Add a batch of log rows to the stored daily per-pair counts.
+
+    The table is partitioned by ``day`` and a hash bucket of the pair, so a
+    late row rewrites one bucket of its day rather than the whole day.
+    """
+    counts = daily_pair_counts(rows).withColumn(
+        "bucket", F.pmod(F.xxhash64("user_id", "sku_id"), F.lit(buckets)).cast("int"))
+    return merge_aggregates(counts, table_path, batch_id, [*PAIR_KEYS, "bucket"], ["day", "bucket"],
                             sums=list(COUNT_COLUMNS))
 
 

@@ -3,7 +3,8 @@
 A merge adds a batch's aggregates to the stored rows of the partitions it
 touches: sums add, minimums and maximums combine, new keys are inserted. The
 stored table is plain Parquet partitioned by one column; each merge rewrites
-only the touched partitions.
+only the touched partitions, so a table partitioned by day and a hash
+bucket of the key rewrites, for a late row, one bucket of its day.
 
 Every batch has an id, and a small ledger under ``_ledger`` records it in two
 steps. The merged partitions are first written to ``_staging/<batch>``; the
@@ -65,13 +66,33 @@ def _read_table(spark: SparkSession, table_path: str, schema_df: DataFrame) -> D
     return stored.select([F.col(c).cast(schema_df.schema[c].dataType).alias(c) for c in schema_df.columns])
 
 
-def merge_aggregates(batch: DataFrame, table_path: str, batch_id: str, keys: list[str], partition_col: str,
+def _touched_rows(stored: DataFrame, touched: list[tuple], partition_cols: list[str]) -> DataFrame:
+    """Stored rows of the touched partitions only.
+
+    Each column's values prune folders; a semi-join with the touched
+    combinations (at most the partitions one batch spans) keeps exact cells.
+    """
+    cond = None
+    for i, c in enumerate(partition_cols):
+        part = F.col(c).isin(sorted({t[i] for t in touched}))
+        cond = part if cond is None else cond & part
+    pruned = stored.where(cond)
+    if len(partition_cols) == 1:
+        return pruned
+    spark = stored.sparkSession
+    cells = spark.createDataFrame(touched, stored.select(*partition_cols).schema)
+    return pruned.join(F.broadcast(cells), partition_cols, "left_semi")
+
+
+def merge_aggregates(batch: DataFrame, table_path: str, batch_id: str, keys: list[str], partition_col,
                      sums: list[str] = (), mins: list[str] = (), maxs: list[str] = ()) -> bool:
     """Merge one aggregated batch; return False when the batch was already merged.
 
-    ``batch`` holds ``keys`` (including ``partition_col``) and the value
-    columns, at most one row per key.
+    ``batch`` holds ``keys`` (including the partition columns) and the value
+    columns, at most one row per key. ``partition_col`` is one column name or
+    a list of them.
     """
+    partition_cols = [partition_col] if isinstance(partition_col, str) else list(partition_col)
     spark = batch.sparkSession
     batch_id = _safe_id(batch_id)
     state = _batch_state(spark, table_path, batch_id)
@@ -82,14 +103,16 @@ def merge_aggregates(batch: DataFrame, table_path: str, batch_id: str, keys: lis
         cols = [*keys, *sums, *mins, *maxs]
         incoming = batch.select(*cols)
         # Touched partitions: bounded by the partitions one batch spans.
-        touched = [r[0] for r in incoming.select(partition_col).distinct().collect()]
+        touched = [tuple(r) for r in incoming.select(*partition_cols).distinct().collect()]
         stored = _read_table(spark, table_path, incoming)
         combined = incoming
         if stored is not None and touched:
-            combined = stored.where(F.col(partition_col).isin(touched)).unionByName(incoming)
-        merged = combined.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums], *[F.min(c).alias(c) for c in mins],
+            combined = _touched_rows(stored, touched, partition_cols).unionByName(incoming)
+        # Hash-partitioned by the partition columns, the aggregation needs no
+        # further shuffle and each partition of the table is written by one task.
+        merged = combined.repartition(*partition_cols).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums], *[F.min(c).alias(c) for c in mins],
                                               *[F.max(c).alias(c) for c in maxs]).select(*cols)
-        merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+        merged.write.mode("overwrite").partitionBy(*partition_cols).parquet(staging)
         _record(spark, table_path, batch_id, "staged")
     try:
         staged = spark.read.parquet(staging)
@@ -97,6 +120,6 @@ def merge_aggregates(batch: DataFrame, table_path: str, batch_id: str, keys: lis
         staged = None
     if staged is not None:
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition_col).parquet(table_path))
+         .partitionBy(*partition_cols).parquet(table_path))
     _record(spark, table_path, batch_id, "merged")
     return True
