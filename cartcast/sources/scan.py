@@ -22,6 +22,24 @@ def scan_action_range(actions: DataFrame, start, end) -> DataFrame:
     return filter_time(actions, start, end).select(*SCAN_COLUMNS)
 
 
+def read_action_files(spark, paths, start=None, end=None, transform=None) -> DataFrame:
+    """Read raw action CSV files (for example one per month) as one log.
+
+    The files are unioned with repeats kept; ``start``/``end`` restrict the
+    rows to a half-open time range and ``transform`` (a DataFrame function)
+    is applied to the lazy scan, so its filters still reach the reader.
+    ``model_id`` is dropped, as the feature jobs do not use it.
+    """
+    from cartcast.sources.ingest import read_actions_csv
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    log = union_action_logs(*[read_actions_csv(spark, p) for p in paths])
+    if start is not None and end is not None:
+        log = filter_time(log, start, end)
+    if transform is not None:
+        log = log.transform(transform)
+    return log.drop("model_id")
+
+
 def union_action_logs(*logs: DataFrame) -> DataFrame:
     """Union-all of several logs (for example monthly files), keeping repeats."""
     out = logs[0].select(*logs[0].columns)

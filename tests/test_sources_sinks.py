@@ -120,3 +120,16 @@ def test_feature_store_reuses_matching_settings(spark, tmp_path):
     rebuilt = store.materialize_features(a, u, p, r, [c], path, changed)
     assert rebuilt.where("user_id = 2").first().label == 0
     assert spark.read.parquet(path).count() == 5
+
+
+def test_monthly_files_read_as_one_log(spark, tmp_path):
+    # Made-up monthly exports, one row straddling the range end.
+    (tmp_path / "m2.csv").write_text("user_id,sku_id,time,model_id,type,cate,brand\n"
+                                     "1,10,2016-02-29 23:00:00,,1,8,100\n1,10,2016-02-29 23:00:00,,1,8,100\n")
+    (tmp_path / "m3.csv").write_text("user_id,sku_id,time,model_id,type,cate,brand\n"
+                                     "2.0,11,2016-03-01 01:00:00,5,6,8,101\n3,12,2016-03-02 00:00:00,,4,8,100\n")
+    log = scan.read_action_files(spark, [str(tmp_path / "m2.csv"), str(tmp_path / "m3.csv")],
+                                 dt.datetime(2016, 2, 29), dt.datetime(2016, 3, 2),
+                                 transform=lambda df: df.where(F.col("cate") == 8))
+    assert "model_id" not in log.columns
+    assert sorted((r.user_id, r.type) for r in log.collect()) == [(1, 1), (1, 1), (2, 6)]
