@@ -104,11 +104,21 @@ def feature_table(actions: DataFrame, users: DataFrame, products: DataFrame, rev
         "sku_id", "a1", "a2", "a3", F.col("cate").alias("_cat_cate"), F.col("brand").alias("_cat_brand"))
     review_state = reviews_as_of(reviews, dates).drop("snapshot_dt")
 
-    rows = (rows.join(user_ratios, ["cutoff", "user_id"], "left")
-            .join(profile, "user_id", "left")
-            .join(item_ratios, ["cutoff", "sku_id"], "left")
-            .join(catalog, "sku_id", "left")
-            .join(review_state, ["cutoff", "sku_id"], "left"))
+    if dates[0] - dt.timedelta(days=settings.longest_window) >= to_date(settings.history_start):
+        # Every candidate has an event inside the ratio history, hence a
+        # ratio row: the user and item attributes join their ratio tables
+        # first (small sides), and the candidates take one join per side.
+        user_side = user_ratios.join(profile, "user_id", "left")
+        item_side = (item_ratios.join(catalog, "sku_id", "left")
+                     .join(review_state, ["cutoff", "sku_id"], "left"))
+        rows = (rows.join(user_side, ["cutoff", "user_id"], "left")
+                .join(item_side, ["cutoff", "sku_id"], "left"))
+    else:
+        rows = (rows.join(user_ratios, ["cutoff", "user_id"], "left")
+                .join(profile, "user_id", "left")
+                .join(item_ratios, ["cutoff", "sku_id"], "left")
+                .join(catalog, "sku_id", "left")
+                .join(review_state, ["cutoff", "sku_id"], "left"))
 
     matched = (F.col("_cat_cate") == F.col("cate")) & (F.col("_cat_brand") == F.col("brand"))
     age_fill, sex_fill, level_fill = settings.missing_user_fill

@@ -139,3 +139,19 @@ def test_features_from_stored_daily_counts_equal_features_from_the_log(inputs, t
     keys = ["cutoff", "user_id", "sku_id", "cate", "brand"]
     stored = features.feature_table(a, u, p, r, dates, daily=read_daily_pair_counts(a.sparkSession, table))
     assert _rows(stored, keys) == _rows(features.feature_table(a, u, p, r, dates), keys)
+
+
+def test_early_cutoffs_take_the_separate_joins(inputs):
+    from cartcast.settings import DEFAULT_SETTINGS
+    a, u, p, r = inputs
+    late_start = DEFAULT_SETTINGS.with_(history_start=dt.date(2016, 3, 20))
+    keys = ["user_id", "sku_id", "cate", "brand"]
+    got = _rows(features.training_features(a, u, p, r, C, late_start), keys)
+    # With a later history start some candidates have no ratio row; their
+    # profile, catalogue and review values must not be lost.
+    assert got
+    base = _rows(features.training_features(a, u, p, r, C), keys)
+    assert set(got) == set(base)
+    for k, v in got.items():
+        assert (v["age"], v["sex"], v["a1"], v["comment_num"]) == (base[k]["age"], base[k]["sex"], base[k]["a1"],
+                                                                    base[k]["comment_num"])
