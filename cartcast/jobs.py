@@ -435,3 +435,8 @@ def streaming_user_action_totals(spark: SparkSession, data_dir: str) -> DataFram
 def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class balance of the candidates at the eight training cut-offs."""
     return counts.label_balance(tables.actions(spark, data_dir), TRAINING_CUTOFFS, S)
+
+
+def multi_cutoff_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unlabelled target-category features at the three backtest cut-offs, as the model scores them."""
+    return features.feature_table(*_inputs(spark, data_dir), BACKTEST_CUTOFFS, S, labelled=False, target_only=True)

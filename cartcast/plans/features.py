@@ -232,3 +232,9 @@ WITH f AS ({TRAINING_FEATURES_SQL}),
 n AS (SELECT *, row_number() OVER (PARTITION BY label ORDER BY user_id, sku_id, cate, brand) - 1 AS pos FROM f)
 SELECT * EXCLUDE (pos) FROM n WHERE pos % 2 = 0
 """
+
+# DuckDB statement of the unlabelled category-8 tables at the three backtest
+# cut-offs, each with its cut-off column.
+MULTI_CUTOFF_SCORING_FEATURES_SQL = "\nUNION ALL\n".join(
+    f"SELECT DATE '{c}' AS cutoff, * FROM ({feature_table_sql(c, labelled=False, target_only=True)})"
+    for c in ("2016-03-31", "2016-04-05", "2016-04-10"))
