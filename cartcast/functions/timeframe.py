@@ -58,6 +58,3 @@ def cutoff_frame(spark: SparkSession, cutoffs) -> DataFrame:
     schema = T.StructType([T.StructField("cutoff", T.DateType(), False)])
     return spark.createDataFrame([(c,) for c in rows], schema)
 
-
-def date_minus(col: Column, days: int) -> Column:
-    return F.date_sub(col, days)

@@ -28,11 +28,6 @@ def work_dir(spark: SparkSession) -> str:
     return checkpoint.rstrip("/") + "/cartcast"
 
 
-def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder for one run of ``name`` under :func:`work_dir`."""
-    return f"{work_dir(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, setting one only when unset."""
     current = spark.sparkContext.getCheckpointDir()
