@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -14,28 +15,33 @@ def work_dir(spark: SparkSession) -> str:
     """Root for tables this library writes when the caller names none.
 
     Uses ``cartcast.work.dir`` when set, else a folder under the cluster's
-    shared ``spark.checkpoint.dir``. Nothing machine-local is chosen here: a
-    session with neither setting must be configured by the caller.
+    shared ``spark.checkpoint.dir`` (see :func:`ensure_checkpoint_dir`).
     """
     configured = spark.conf.get(WORK_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
-    checkpoint = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not checkpoint:
-        raise RuntimeError(
-            "No output folder: set cartcast.work.dir or spark.checkpoint.dir to a shared path"
-        )
+    checkpoint = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
     return checkpoint.rstrip("/") + "/cartcast"
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, setting one only when unset."""
+    """Return the session's checkpoint folder, setting one only when unset.
+
+    A cluster must name a shared folder in ``spark.checkpoint.dir``; only a
+    local session without one gets a fresh temporary folder.
+    """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set")
+        if not _is_local(spark):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a folder on shared storage")
+        configured = tempfile.mkdtemp(prefix="cartcast-checkpoints-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir()
 
