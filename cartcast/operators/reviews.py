@@ -23,11 +23,14 @@ def snapshot_days(reviews: DataFrame) -> DataFrame:
 
 def snapshot_for_cutoffs(reviews: DataFrame, cutoffs) -> DataFrame:
     """(cutoff, snapshot_dt): the latest snapshot day before each cut-off, null if none."""
-    cut = cutoff_frame(reviews.sparkSession, cutoffs)
-    days = F.broadcast(snapshot_days(reviews))
-    latest = cut.join(days, days["dt"] < cut["cutoff"], "left").groupBy("cutoff") \
+    spark = reviews.sparkSession
+    # The cut-off table is the broadcast side: its size is the number of cut-offs.
+    cut = F.broadcast(cutoff_frame(spark, cutoffs))
+    days = snapshot_days(reviews)
+    latest = days.join(cut, days["dt"] < cut["cutoff"], "inner").groupBy("cutoff") \
         .agg(F.max("dt").alias("snapshot_dt"))
-    return latest
+    # Cut-offs with no earlier snapshot keep a row with a null day.
+    return cutoff_frame(spark, cutoffs).join(F.broadcast(latest), "cutoff", "left")
 
 
 def reviews_as_of(reviews: DataFrame, cutoffs) -> DataFrame:
