@@ -26,3 +26,14 @@ def test_feature_plan_stays_in_the_jvm(spark, sf0001):
         assert python_node not in plan
     # No step of the feature plan funnels rows through a single partition.
     assert "SinglePartition" not in plan
+
+
+def test_feature_plan_reads_the_daily_table_not_the_log(spark, sf0001):
+    df = features.feature_table(tables.actions(spark, sf0001), tables.users(spark, sf0001),
+                                tables.products(spark, sf0001), tables.reviews(spark, sf0001),
+                                [dt.date(2016, 3, 26), dt.date(2016, 3, 21)])
+    files = df.inputFiles()
+    assert not any("user_actions.parquet" in f for f in files)
+    assert any("cartcast-daily-pair-counts" in f for f in files)
+    # The only nested-loop joins pair rows with the broadcast cut-off table.
+    assert "CartesianProduct" not in _plan(df)
