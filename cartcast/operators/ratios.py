@@ -26,7 +26,7 @@ from cartcast.settings import ACTION_TYPES, DEFAULT_SETTINGS, ORDER_TYPE, RATIO_
 SKETCH_ACCURACY = 10000
 
 
-def event_totals(events: DataFrame, key: str, cutoffs, history_start=DEFAULT_SETTINGS.history_start) -> DataFrame:
+def event_totals(events: DataFrame, key, cutoffs, history_start=DEFAULT_SETTINGS.history_start) -> DataFrame:
     """Per (cutoff, entity): actions of each type on days ``history_start .. cutoff - 1``.
 
     ``events`` has ``key``, ``day`` and ``action_1..action_6`` weights: the raw
@@ -39,30 +39,46 @@ def event_totals(events: DataFrame, key: str, cutoffs, history_start=DEFAULT_SET
     per cut-off, so the shuffle does not grow with the number of cut-offs.
     An entity appears at a cut-off when it has any event before it.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     dates = sorted({to_date(c) for c in cutoffs})
     start = to_date(history_start)
     rows = events.where((F.col("day") >= F.lit(start)) & (F.col("day") < F.lit(dates[-1])))
     segment = F.lit(0)
     for c in dates[:-1]:
         segment = segment + F.when(F.col("day") >= F.lit(c), F.lit(1)).otherwise(F.lit(0))
-    rows = rows.select(key, segment.alias("_seg"), *[f"action_{k}" for k in ACTION_TYPES])
+    rows = rows.select(*keys, segment.alias("_seg"), *[f"action_{k}" for k in ACTION_TYPES])
     aggs = []
     for s in range(len(dates)):
         inside = F.col("_seg") == s
         aggs.append(F.count(F.when(inside, F.lit(1))).alias(f"_e{s}"))
         aggs += [F.sum(F.when(inside, F.col(f"action_{k}"))).alias(f"_n{k}_{s}") for k in ACTION_TYPES]
-    per_entity = rows.groupBy(key).agg(*aggs)
+    per_entity = rows.groupBy(*keys).agg(*aggs)
     entries = F.array(*[
         F.struct(F.lit(s).alias("seg"), F.lit(c).alias("cutoff"), F.col(f"_e{s}").alias("events"),
                  *[F.coalesce(F.col(f"_n{k}_{s}"), F.lit(0)).cast("long").alias(f"n{k}") for k in ACTION_TYPES])
         for s, c in enumerate(dates)])
-    segments = per_entity.select(key, F.explode(entries).alias("t")).select(key, "t.*")
+    segments = per_entity.select(*keys, F.explode(entries).alias("t")).select(*keys, "t.*")
     # Partitioned by the aggregation key, so it reuses the aggregation's
     # partitioning; each window holds one row per cut-off.
-    w = Window.partitionBy(key).orderBy("seg").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = segments.select(key, "cutoff", F.sum("events").over(w).alias("events"),
+    w = Window.partitionBy(*keys).orderBy("seg").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = segments.select(*keys, "cutoff", F.sum("events").over(w).alias("events"),
                               *[F.sum(f"n{k}").over(w).alias(f"n{k}") for k in ACTION_TYPES])
-    return running.where(F.col("events") > 0).select("cutoff", key, *[f"n{k}" for k in ACTION_TYPES])
+    return running.where(F.col("events") > 0).select("cutoff", *keys, *[f"n{k}" for k in ACTION_TYPES])
+
+
+def event_totals_for_keys(events: DataFrame, keys: list[str], cutoffs,
+                          history_start=DEFAULT_SETTINGS.history_start) -> DataFrame:
+    """:func:`event_totals` for several entity keys in one aggregation.
+
+    Each event counts once under every key; the output has ``entity`` (the
+    key's name) and ``id`` in place of the key column, so one scan and one
+    shuffle serve users and items alike.
+    """
+    tagged = events.select(
+        F.explode(F.array(*[F.struct(F.lit(k).alias("entity"), F.col(k).cast("long").alias("id")) for k in keys]))
+        .alias("_e"), "day", *[f"action_{k}" for k in ACTION_TYPES])
+    flat = tagged.select("_e.entity", "_e.id", "day", *[f"action_{k}" for k in ACTION_TYPES])
+    return event_totals(flat, ["entity", "id"], cutoffs, history_start)
 
 
 def entity_totals(actions: DataFrame, key: str, cutoffs, history_start=DEFAULT_SETTINGS.history_start) -> DataFrame:
@@ -190,9 +206,13 @@ def materialized(totals: DataFrame) -> DataFrame:
     return materialize(totals, "totals")
 
 
-def conversion_ratios(totals: DataFrame, key: str, prefix: str, cutoffs) -> DataFrame:
-    """``{prefix}_{k}_ratio`` per (cutoff, entity), no null, NaN or infinity."""
-    totals = materialized(totals)
+def conversion_ratios(totals: DataFrame, key: str, prefix: str, cutoffs, written: bool = False) -> DataFrame:
+    """``{prefix}_{k}_ratio`` per (cutoff, entity), no null, NaN or infinity.
+
+    ``written`` says the totals already come from a written table.
+    """
+    if not written:
+        totals = materialized(totals)
     medians = ratio_medians(totals, key, prefix, cutoffs)
     wide = medians.groupBy("cutoff").agg(
         *[F.max(F.when(F.col("k") == k, F.col("median"))).alias(f"m{k}") for k in RATIO_TYPES])

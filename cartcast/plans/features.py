@@ -29,11 +29,11 @@ from pyspark.sql import functions as F
 from cartcast.functions.timeframe import filter_time
 from cartcast.operators.dimensions import product_attributes, user_features
 from cartcast.operators.labels import event_labels, label_value
-from cartcast.operators.ratios import conversion_ratios, event_totals
+from cartcast.operators.ratios import conversion_ratios, event_totals_for_keys, materialized
 from cartcast.operators.reviews import REVIEW_COLUMNS, reviews_as_of
 from cartcast.operators.windows import daily_pair_counts, window_column_names, window_counts
 from cartcast.session import materialize
-from cartcast.settings import DEFAULT_SETTINGS, KEYS, RATIO_TYPES, to_date
+from cartcast.settings import ACTION_TYPES, DEFAULT_SETTINGS, KEYS, RATIO_TYPES, to_date
 
 USER_RATIO_COLUMNS = [f"user_{k}_ratio" for k in RATIO_TYPES]
 PRODUCT_RATIO_COLUMNS = [f"product_{k}_ratio" for k in RATIO_TYPES]
@@ -95,10 +95,16 @@ def feature_table(actions: DataFrame, users: DataFrame, products: DataFrame, rev
         rows = rows.join(labels, ["cutoff", "user_id", "sku_id"], "left") \
             .withColumn("label", label_value(F.coalesce(F.col("orders"), F.lit(0)), settings.label_mode)) \
             .drop("orders")
-    user_ratios = conversion_ratios(
-        event_totals(daily, "user_id", dates, settings.history_start), "user_id", "user", dates)
-    item_ratios = conversion_ratios(
-        event_totals(daily, "sku_id", dates, settings.history_start), "sku_id", "product", dates)
+    # User and item totals come from one aggregation of the daily table,
+    # written once and read back per entity kind.
+    both = materialized(event_totals_for_keys(daily, ["user_id", "sku_id"], dates, settings.history_start))
+
+    def totals_of(key: str) -> DataFrame:
+        return both.where(F.col("entity") == key).select("cutoff", F.col("id").alias(key),
+                                                          *[f"n{k}" for k in ACTION_TYPES])
+
+    user_ratios = conversion_ratios(totals_of("user_id"), "user_id", "user", dates, written=True)
+    item_ratios = conversion_ratios(totals_of("sku_id"), "sku_id", "product", dates, written=True)
     profile = user_features(users, settings)
     catalog = product_attributes(products).select(
         "sku_id", "a1", "a2", "a3", F.col("cate").alias("_cat_cate"), F.col("brand").alias("_cat_brand"))
