@@ -68,15 +68,47 @@ def local_session(app: str = "cartcast", cores: int | str = "*", shuffle_partiti
     return spark
 
 
+#: Folders written by :func:`materialize` in this process and not yet removed.
+_written: set[str] = set()
+
+
 def materialize(df, name: str):
     """Write ``df`` once as Parquet under the checkpoint folder and read it back.
 
     This cuts the lineage like a checkpoint, but computes the input once and
     lets later readers prune columns and push filters into the scan. Each
-    call writes a new folder, so concurrent runs never share one.
+    call writes a new folder, so concurrent runs never share one. Pass the
+    result to :func:`discard` once nothing reads it any more, or call
+    :func:`discard_all` when a run ends.
     """
     spark = df.sparkSession
     base = ensure_checkpoint_dir(spark).rstrip("/")
     path = f"{base}/cartcast-{name}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    _written.add(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    stored._materialized_at = path
+    return stored
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def discard(*frames) -> None:
+    """Delete the folders that :func:`materialize` wrote for these DataFrames."""
+    for df in frames:
+        path = getattr(df, "_materialized_at", None)
+        if path in _written:
+            _written.discard(path)
+            _delete(df.sparkSession, path)
+
+
+def discard_all(spark: SparkSession) -> None:
+    """Delete every folder that :func:`materialize` wrote in this process.
+
+    Results that have not been written or collected yet may still read them.
+    """
+    while _written:
+        _delete(spark, _written.pop())
