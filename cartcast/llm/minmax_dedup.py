@@ -25,6 +25,8 @@ from cartcast.session import discard, materialize
 ROWS, BANDS = 7, 40
 #: Shingles times permutations evaluated at once (four bytes each).
 _BLOCK = 1 << 10
+#: Bits of a set's bitmap, and members of a bucket that one task compares at once.
+BITS, BLOCK = 1 << 12, 1 << 11
 
 _random = np.random.default_rng(20160416)
 _FACTORS = _random.integers(0, 1 << 32, ROWS * BANDS // 2, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
@@ -86,6 +88,63 @@ def _confirm(width: int, percent: int):
     return confirm
 
 
+def _bitmaps(width: int):
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            maps = []
+            for found in shingle_sets(batch.column(1), width):
+                bits = np.zeros(BITS, bool)
+                bits[(found & np.uint64(BITS - 1)).astype(np.int64)] = True
+                maps.append(np.packbits(bits).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(maps, pa.binary())], names=["node", "bits"])
+    return draw
+
+
+def _may_be_close(rows: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of one block that may be similar enough, judged by their bitmaps.
+
+    A bit that only one set has stands for a shingle that the other lacks, so
+    the bound on what both share is certain and no similar pair is left out.
+    """
+    node, n, component = (rows[c].to_numpy() for c in ("node", "n", "component"))
+    apart = rows["apart"].to_numpy(zero_copy_only=False)
+    bits = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint64).reshape(len(node), -1)
+    others = np.flatnonzero(~apart)
+    sizes, maps, groups = n[others], bits[others], component[others]
+    left, right = [], []
+    for k in np.flatnonzero(apart):
+        near = np.flatnonzero((groups != component[k]) & (100 * np.minimum(sizes, n[k]) >= percent * np.maximum(sizes, n[k])))
+        only = np.bitwise_count(bits[k] & ~maps[near]).sum(axis=1, dtype=np.int64)
+        lacks = np.bitwise_count(maps[near] & ~bits[k]).sum(axis=1, dtype=np.int64)
+        both = np.minimum(n[k] - only, sizes[near] - lacks)
+        near = near[100 * both >= percent * (n[k] + sizes[near] - both)]
+        left.append(np.full(len(near), node[k]))
+        right.append(node[others[near]])
+    a, b = np.concatenate(left or [node[:0]]), np.concatenate(right or [node[:0]])
+    return np.minimum(a, b), np.maximum(a, b)
+
+
+def _compare(percent: int):
+    """Compare the members of each block; rows come sorted by block."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def close(table: pa.Table, ends: np.ndarray) -> pa.RecordBatch:
+            pairs = [_may_be_close(table.slice(a, b - a), percent) for a, b in zip(ends[:-1], ends[1:])]
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate([p[k] for p in pairs])) for k in (0, 1)], names=["a", "b"])
+
+        held = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = table if held is None else pa.concat_tables([held, table])
+            block = table["block"].to_numpy()
+            ends = np.concatenate(([0], np.flatnonzero(block[1:] != block[:-1]) + 1))
+            if len(ends) > 1:
+                yield close(table, ends)
+            held = table.slice(ends[-1])
+        if held is not None and len(held):
+            yield close(held, np.array([0, len(held)]))
+    return compare
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose sets of ``width``-word shingles overlap enough.
@@ -105,7 +164,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     Copies are first reduced to one node per distinct set, so a group of equal
     texts never meets itself. Within a bucket of equal band keys every node is
     compared with two leaders; only nodes that are then still apart from their
-    leader's group are compared with the other members.
+    leader's group are compared with the other members, in blocks of bounded
+    size and by bitmaps that rule out most pairs for certain.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
@@ -143,12 +203,25 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
         "key", "node", "n", F.coalesce("component", "node").alias("component"))
     heads = placed.join(leaders.select("key", F.col("leader0.a").alias("node")), ["key", "node"], "left_semi").select(
         "key", F.col("component").alias("head"))
-    apart = placed.join(heads, "key").where("component != head").select(
-        "key", F.col("node").alias("a"), F.col("n").alias("other_n"), F.col("component").alias("other"))
-    rest = apart.join(placed, "key").where("component != other").where(close).select(
-        F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b"))
-    # Similar texts share many bands; a pair that meets in one only is chance.
-    rest = rest.groupBy("a", "b").count().where("count > 1").drop("count")
+    apart = F.col("component") != F.col("head")
+    open_buckets = placed.join(heads, "key").groupBy("key", "head").agg(
+        F.ceil(F.count("*") / BLOCK).alias("blocks"), F.ceil(F.count(F.when(apart, 1)) / BLOCK).alias("apart_blocks"))
+    members = placed.join(open_buckets.where("apart_blocks > 0"), "key").withColumn("apart", F.explode(
+        F.when(apart, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(False)))))
+    # Every block of nodes that are apart meets every block of members once.
+    own, other = F.when(F.col("apart"), F.col("apart_blocks")).otherwise(F.col("blocks")), F.when(
+        F.col("apart"), F.col("blocks")).otherwise(F.col("apart_blocks"))
+    members = members.select(
+        "key", "node", "n", "component", "apart", F.pmod(F.xxhash64("node"), own).alias("own"),
+        F.explode(F.sequence(F.lit(0), other - 1)).alias("other"))
+    members = members.withColumn("block", F.when(F.col("apart"), F.struct("own", "other")).otherwise(
+        F.struct(F.col("other").alias("own"), F.col("own").alias("other"))))
+    maps = texts.join(members.select("node").distinct(), "node", "left_semi").select("node", "text").mapInArrow(
+        _bitmaps(width), "node bigint, bits binary")
+    blocks = members.join(maps, "node").select(
+        F.xxhash64("key", "block").alias("block"), "node", "n", "component", "apart", "bits")
+    rest = blocks.repartition("block").sortWithinPartitions("block").mapInArrow(
+        _compare(percent), "a bigint, b bigint").distinct()
     tested = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     second = confirmed(rest.join(tested, ["a", "b"], "left_anti"), "links")
 
