@@ -23,9 +23,8 @@ def _lines(text: Column) -> Column:
 
 
 def _hash(line: Column) -> Column:
-    """Equal for lines that differ in surrounding blanks only; null for blank lines."""
-    bare = F.btrim(line, F.lit(" \t\r\x0b\f"))
-    return F.when(bare != "", F.xxhash64(bare))
+    """Equal for lines that differ in surrounding blanks only."""
+    return F.xxhash64(F.btrim(line, F.lit(" \t\r\x0b\f")))
 
 
 def shared_lines(docs: DataFrame, min_sites: int, text_col: str = "text", site_col: str = "source") -> DataFrame:
@@ -35,9 +34,10 @@ def shared_lines(docs: DataFrame, min_sites: int, text_col: str = "text", site_c
     also near ones, share their longest line and count as one.
     """
     lines = docs.where(F.col(site_col).isNotNull()).select(F.xxhash64(site_col).alias("site"), _lines(F.col(text_col)).alias("lines"))
-    longest = F.xxhash64(F.array_max(F.transform("lines", lambda line: F.struct(F.length(line), line))))
+    longest = F.array_max(F.transform("lines", lambda line: F.struct(F.octet_length(line), F.xxhash64(line))))
+    longest = F.xxhash64(longest)
     lines = lines.select("site", longest.alias("document"), F.explode(F.array_distinct(F.transform("lines", _hash))).alias("line"))
-    lines = lines.where("line IS NOT NULL")
+    lines = lines.where(F.col("line") != _hash(F.lit("")))
     spread = lines.groupBy("line").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", REGISTERS)).alias("sites"),
         F.hll_sketch_estimate(F.hll_sketch_agg("document", REGISTERS)).alias("documents"))
@@ -65,9 +65,9 @@ def remove_shared_lines(docs: DataFrame, min_sites: int, id_col: str = "doc_id",
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     keyed = rows.select(F.xxhash64("text").alias("of"), F.explode(F.array_distinct(F.transform(_lines(F.col("text")), _hash))).alias("line"))
     hits = keyed.join(shared, "line").groupBy("of").agg(F.collect_set("line").alias("shared"))
-    kept = F.filter("lines", lambda line: ~F.coalesce(F.array_contains("shared", _hash(line)), F.lit(False)))
+    kept = F.filter("lines", lambda line: ~F.array_contains("shared", _hash(line)))
     cleaned = rows.withColumn("of", F.xxhash64("text")).join(hits, "of", "left").select(
-        "id", "text", "shared", _lines(F.col("text")).alias("lines")).select("id", "text", "shared", "lines", kept.alias("kept"))
+        "id", "text", "shared", F.when(F.col("shared").isNotNull(), _lines(F.col("text"))).alias("lines")).select("id", "text", "shared", "lines", kept.alias("kept"))
     return cleaned.select(
         F.col("id").alias(id_col), F.when(F.col("shared").isNull(), F.col("text")).otherwise(F.array_join("kept", "\n")).alias("text"),
         F.when(F.col("shared").isNull(), 0).otherwise(F.size("lines") - F.size("kept")).alias("n_removed"))
