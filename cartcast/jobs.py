@@ -21,7 +21,7 @@ import hashlib
 from cartcast.operators import dimensions, evaluation, labels, profile, ranking, ratios, reviews as review_ops, sampling, windows
 from cartcast.operators import model as model_ops
 from cartcast.plans import backtest as backtests, counts, features, store, training
-from cartcast.session import work_dir
+from cartcast.session import materialize, work_dir
 from cartcast.settings import DEFAULT_SETTINGS, cutoff_series
 from cartcast.sources import ingest, scan, sinks, tables
 from cartcast.streaming import aggregates, ingest as stream_ingest
@@ -130,6 +130,11 @@ def reviews_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return _single(review_ops.reviews_as_of(tables.reviews(spark, data_dir), [D(2016, 3, 31)]))
 
 
+def multi_cutoff_reviews_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    dates = TRAINING_CUTOFFS + BACKTEST_CUTOFFS + [PREDICTION_CUTOFF]
+    return review_ops.reviews_as_of(tables.reviews(spark, data_dir), dates)
+
+
 def cutoff_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_ops.cutoff_calendar(tables.reviews(spark, data_dir), D(2016, 3, 26), 8, S)
 
@@ -153,6 +158,13 @@ def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.training_features(*_inputs(spark, data_dir), D(2016, 3, 26), S)
 
 
+def feature_table_from_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled feature table built from stored daily per-pair counts alone."""
+    actions, users, products, reviews = _inputs(spark, data_dir)
+    daily = materialize(windows.daily_pair_counts(actions), "daily-counts")
+    return features.feature_table(actions, users, products, reviews, [D(2016, 3, 26)], S, daily=daily).drop("cutoff")
+
+
 def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.scoring_features(*_inputs(spark, data_dir), PREDICTION_CUTOFF, S)
 
@@ -190,7 +202,7 @@ def recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = tables.scores(spark, data_dir).where(F.col("cutoff").isin(BACKTEST_CUTOFFS))
     picks = ranking.picks_with_decisions(scored, S.threshold)
-    return sinks.store_predictions(picks, output_dir(spark, data_dir, "predictions"))
+    return sinks.store_predictions(picks, output_dir(spark, data_dir, "predictions"), BACKTEST_CUTOFFS)
 
 
 # ---- evaluation -------------------------------------------------------------

@@ -135,44 +135,23 @@ def action_duplicates(actions: DataFrame) -> DataFrame:
     return actions.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
-# Sketch settings for daily distinct counts, and the estimate below which a
-# day's count is recomputed exactly.
-DISTINCT_RSD = 0.01
-EXACT_BELOW = 1000
+# Nominal entries of a theta sketch as a power of two: exact up to about
+# 16,000 distinct values, beyond that with a standard error of 0.8%.
+SKETCH_ENTRIES = 14
 
 
 def approx_daily_buyers(actions: DataFrame) -> DataFrame:
-    """Per day: active users, buyers and ordered pairs by sketch, and exact rows.
-
-    Days whose sketch estimate is small are recounted exactly, so small
-    counts carry no sketch error; large days keep the sketch, whose relative
-    error is about 1%. The recount reads only the small days, chosen by a
-    literal day filter (a list no longer than the log's days).
-    """
+    """Per day: active users, buyers and ordered pairs by sketch, and exact rows, in one pass."""
     order = F.col("type") == ORDER_TYPE
-    pair = F.xxhash64("user_id", "sku_id")
-    days = actions.withColumn("day", day_of(F.col("time")))
-    est = days.groupBy("day").agg(
-        F.approx_count_distinct("user_id", DISTINCT_RSD).alias("au"),
-        F.approx_count_distinct(F.when(order, F.col("user_id")), DISTINCT_RSD).alias("ab"),
-        F.approx_count_distinct(F.when(order, pair), DISTINCT_RSD).alias("ap"),
+
+    def distinct(value):
+        return F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(value, SKETCH_ENTRIES)), F.lit(0)).cast("long")
+
+    return actions.groupBy(day_of(F.col("time")).alias("day")).agg(
+        distinct(F.col("user_id")).alias("active_users"),
+        distinct(F.when(order, F.col("user_id"))).alias("buyers"),
+        distinct(F.when(order, F.xxhash64("user_id", "sku_id"))).alias("ordered_pairs"),
         F.count(F.lit(1)).alias("actions"))
-    small = [r["day"] for r in est.where((F.col("au") < EXACT_BELOW) | (F.col("ab") < EXACT_BELOW)
-                                         | (F.col("ap") < EXACT_BELOW)).select("day").collect()]
-    if small:
-        exact = days.where(F.col("day").isin(small)).groupBy("day").agg(
-            F.count_distinct("user_id").alias("eu"),
-            F.count_distinct(F.when(order, F.col("user_id"))).alias("eb"),
-            F.count_distinct(F.when(order, F.struct("user_id", "sku_id"))).alias("ep"))
-        est = est.join(F.broadcast(exact), "day", "left")
-    else:
-        est = est.select("*", *[F.lit(None).cast("long").alias(c) for c in ("eu", "eb", "ep")])
-
-    def pick(a, e):
-        return F.when(F.col(a) < EXACT_BELOW, F.col(e)).otherwise(F.col(a)).cast("long")
-
-    return est.select("day", pick("au", "eu").alias("active_users"), pick("ab", "eb").alias("buyers"),
-                      pick("ap", "ep").alias("ordered_pairs"), F.col("actions").cast("long"))
 
 
 # DuckDB statement of drop_incomplete_users.

@@ -101,34 +101,15 @@ def _finite_ratios_long(totals: DataFrame, key: str) -> DataFrame:
             .where(F.col("r").isNotNull()))
 
 
-# Groups up to this many values take Spark's exact median in one
-# aggregation; its memory is bounded by the group's value count.
-DIRECT_MEDIAN_LIMIT = 1_000_000
-
-
 def exact_medians(values: DataFrame, group_cols: list[str], value_col: str = "r",
-                  accuracy: int = SKETCH_ACCURACY, direct_limit: int = DIRECT_MEDIAN_LIMIT) -> DataFrame:
+                  accuracy: int = SKETCH_ACCURACY) -> DataFrame:
     """Exact median per group (mean of the two middle values for even counts).
 
     Output: ``group_cols``, ``entities`` (values in the group) and ``median``.
-    The group sizes are counted first (one row per group reaches the driver).
-    When every group is within ``direct_limit`` values, one aggregation with
-    Spark's exact median answers; otherwise the sketch band below does.
-    """
-    sizes = values.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("entities"))
-    largest = sizes.agg(F.max("entities")).first()[0] or 0
-    if largest <= direct_limit:
-        return values.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("entities"),
-                                              F.median(value_col).alias("median"))
-    return banded_medians(values, group_cols, value_col, accuracy)
-
-
-def banded_medians(values: DataFrame, group_cols: list[str], value_col: str = "r",
-                   accuracy: int = SKETCH_ACCURACY) -> DataFrame:
-    """Exact medians of groups of any size with memory bounded by the sketch error.
-
-    The approximate quantiles at 0.5 -+ 3 / accuracy bracket the middle ranks;
-    only values inside that band are counted one by one.
+    Memory is bounded by the sketch error, whatever the group's size: the
+    approximate quantiles at 0.5 -+ 3 / accuracy bracket the middle ranks, and
+    only values inside that band are counted one by one. Should a band ever
+    miss a middle rank, the job fails instead of returning a wrong median.
     """
     margin = 3.0 / accuracy
     stats = values.groupBy(*group_cols).agg(
@@ -159,7 +140,10 @@ def banded_medians(values: DataFrame, group_cols: list[str], value_col: str = "r
     picked = ranked.groupBy(*group_cols).agg(at(lower_rank).alias("m1"), at(upper_rank).alias("m2"))
     return (stats.select(*group_cols, "entities")
             .join(picked, list(group_cols), "left")
-            .select(*group_cols, "entities", ((F.col("m1") + F.col("m2")) / 2).alias("median")))
+            .select(*group_cols, "entities", F.when(
+                F.col("m1").isNull() | F.col("m2").isNull(),
+                F.raise_error(F.lit("the sketch's band missed a middle rank; raise the accuracy")).cast("double"))
+                .otherwise((F.col("m1") + F.col("m2")) / 2).alias("median")))
 
 
 def _median_grid(spark, cutoffs) -> DataFrame:

@@ -12,6 +12,7 @@ import datetime as dt
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from cartcast.functions.encoding import null_marker_to_null
 from cartcast.functions.timeframe import between_half_open, day_of
@@ -26,8 +27,8 @@ ACTION_COLUMNS = [f.name for f in ACTION_SCHEMA.fields]
 
 
 def whole_number_id(col: Column) -> Column:
-    """An id that may be written ``7.0`` in text, as a bigint (``7``)."""
-    return col.cast("string").cast("decimal(20,1)").cast("long")
+    """An id that may be written ``7.0`` in text, as a bigint (``7``); null for anything else."""
+    return F.regexp_extract(F.trim(col.cast("string")), r"^([+-]?\d+)(\.0*)?$", 1).try_cast("long")
 
 
 def _first_failure(checks: list[tuple[Column, str]]) -> Column:
@@ -55,11 +56,11 @@ def read_actions_csv(spark: SparkSession, paths) -> DataFrame:
     return raw.select(
         whole_number_id(F.col("user_id")).alias("user_id"),
         whole_number_id(F.col("sku_id")).alias("sku_id"),
-        F.to_timestamp_ntz(F.col("time")).alias("time"),
-        whole_number_id(F.col("model_id")).cast("int").alias("model_id"),
-        whole_number_id(F.col("type")).cast("int").alias("type"),
-        whole_number_id(F.col("cate")).cast("int").alias("cate"),
-        whole_number_id(F.col("brand")).cast("int").alias("brand"),
+        F.trim("time").try_cast("timestamp_ntz").alias("time"),
+        whole_number_id(F.col("model_id")).try_cast("int").alias("model_id"),
+        whole_number_id(F.col("type")).try_cast("int").alias("type"),
+        whole_number_id(F.col("cate")).try_cast("int").alias("cate"),
+        whole_number_id(F.col("brand")).try_cast("int").alias("brand"),
     )
 
 
@@ -84,14 +85,16 @@ def ingest_action_log(actions: DataFrame, table_path: str, quarantine_path: str)
     on the same stored table.
     """
     valid, bad = validate_actions(actions)
-    valid.write.mode("overwrite").partitionBy("day").parquet(table_path)
+    # The whole table is replaced, also in sessions that overwrite partition by partition.
+    valid.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day").parquet(table_path)
     bad.write.mode("overwrite").parquet(quarantine_path)
     return read_action_log(actions.sparkSession, table_path)
 
 
 def read_action_log(spark: SparkSession, table_path: str) -> DataFrame:
     """The day-partitioned stored log, columns in their fixed order plus ``day``."""
-    df = spark.read.parquet(table_path)
+    schema = StructType([*ACTION_SCHEMA.fields, StructField("day", DateType())])
+    df = spark.read.schema(schema).parquet(table_path)
     return df.select(*ACTION_COLUMNS, F.col("day").cast("date").alias("day"))
 
 

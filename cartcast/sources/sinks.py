@@ -8,6 +8,7 @@ and restarts converge on the same table and other cut-offs stay untouched.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,13 +33,15 @@ def read_by_cutoff(spark: SparkSession, path: str, cutoffs=None, fmt: str = "par
 PREDICTION_COLUMNS = ["cutoff", "user_id", "sku_id", "score", "decision"]
 
 
-def store_predictions(picks: DataFrame, path: str) -> DataFrame:
-    """Store each cut-off's per-user pick and decision; return the stored rows of those cut-offs."""
+def store_predictions(picks: DataFrame, path: str, cutoffs) -> DataFrame:
+    """Store each cut-off's per-user pick and decision; return the stored rows of ``cutoffs``.
+
+    ``picks`` may have no rows for some or all of the cut-offs.
+    """
     rows = picks.select(*PREDICTION_COLUMNS)
     write_by_cutoff(rows, path)
-    spark = picks.sparkSession
-    present = [r[0] for r in rows.select("cutoff").distinct().collect()]
-    return read_by_cutoff(spark, path, present).select(*PREDICTION_COLUMNS)
+    stored = picks.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.where(F.col("cutoff").isin([to_date(c) for c in cutoffs])).select(*PREDICTION_COLUMNS)
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -55,21 +58,25 @@ def write_submission(picks: DataFrame, folder: str, single_file: bool = False,
     With ``single_file`` the sorted rows are coalesced into one CSV file (picks
     are one row per likely buyer); otherwise Spark writes ordered part files.
     """
-    stamp = (now or dt.datetime.now()).strftime("%Y-%m-%d_%H-%M-%S")
-    rows = picks.select(F.col("user_id").cast("long"), F.col("sku_id").cast("long")).orderBy("user_id")
+    rows = picks.select(F.col("user_id").cast("long"), F.col("sku_id").cast("long"))
+    rows = rows.coalesce(1).sortWithinPartitions("user_id") if single_file else rows.orderBy("user_id")
     spark = picks.sparkSession
-    target = f"{folder.rstrip('/')}/submission_{stamp}"
-    staging = target + ".parts"
-    out = rows.coalesce(1) if single_file else rows
-    out.write.mode("errorifexists").option("header", True).csv(staging)
+    staging = f"{folder.rstrip('/')}/_writing_{uuid.uuid4().hex}"
+    rows.write.option("header", True).csv(staging)
+    fs, source = _hadoop_fs(spark, staging)
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    if single_file:
+        source = next(s.getPath() for s in fs.listStatus(source) if s.getPath().getName().startswith("part-"))
+    moment = now or dt.datetime.now()
+    while True:
+        # A name that an earlier submission has is never reused: the next second is.
+        written = f"{folder.rstrip('/')}/submission_{moment:%Y-%m-%d_%H-%M-%S}" + (".csv" if single_file else "")
+        if not fs.exists(jvm_path(written)):
+            if not fs.rename(source, jvm_path(written)):
+                raise OSError(f"could not move the submission to {written}; its rows are in {staging}")
+            break
+        moment += dt.timedelta(seconds=1)
     if single_file:
-        fs, staged = _hadoop_fs(spark, staging)
-        parts = [s.getPath() for s in fs.listStatus(staged) if s.getPath().getName().startswith("part-")]
-        final = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target + ".csv")
-        fs.rename(parts[0], final)
-        fs.delete(staged, True)
-        written = target + ".csv"
-    else:
-        written = staging
+        fs.delete(jvm_path(staging), True)
     back = spark.read.option("header", True).schema("user_id long, sku_id long").csv(written)
     return written, back

@@ -12,6 +12,8 @@ from cartcast.sources import ingest, scan, sinks, tables
 
 from tests.fixture_data import frames
 
+CUTS = [dt.date(2016, 3, 31), dt.date(2016, 4, 5)]
+
 
 def test_gbk_user_file_round_trip(spark, tmp_path):
     # Made-up users, written in GBK with null markers as the raw export has them.
@@ -84,13 +86,13 @@ def test_store_predictions_replaces_only_written_cutoffs(spark, tmp_path):
     _, _, _, _, s = frames(spark)
     other = s.withColumn("cutoff", F.lit(dt.date(2016, 4, 5)))
     path = str(tmp_path / "pred")
-    sinks.store_predictions(ranking.picks_with_decisions(s.unionByName(other)), path)
+    sinks.store_predictions(ranking.picks_with_decisions(s.unionByName(other)), path, CUTS)
     rewritten = ranking.picks_with_decisions(s.where("user_id <> 6"))
-    sinks.store_predictions(rewritten, path)
+    sinks.store_predictions(rewritten, path, CUTS)
     stored = spark.read.parquet(path)
     per = {r.cutoff: r["count"] for r in stored.groupBy("cutoff").count().collect()}
     assert per == {dt.date(2016, 3, 31): 4, dt.date(2016, 4, 5): 5}
-    sinks.store_predictions(rewritten, path)
+    sinks.store_predictions(rewritten, path, CUTS)
     assert spark.read.parquet(path).count() == 9
 
 
@@ -105,6 +107,49 @@ def test_submission_file(spark, tmp_path):
     assert rows.count() == 4
 
 
+def test_no_scored_users_leave_an_empty_prediction_table(spark, tmp_path):
+    _, _, _, _, s = frames(spark)
+    stored = sinks.store_predictions(ranking.picks_with_decisions(s.limit(0)), str(tmp_path / "none"), CUTS)
+    assert stored.count() == 0
+
+
+def test_two_submissions_in_one_second_both_survive(spark, tmp_path):
+    _, _, _, _, s = frames(spark)
+    now = dt.datetime(2016, 4, 16, 9, 30, 0)
+    picks = ranking.recommendations(s, 0.04)
+    for single in (True, False):
+        first, _ = sinks.write_submission(picks, str(tmp_path), single, now)
+        second, rows = sinks.write_submission(picks.limit(1), str(tmp_path), single, now)
+        assert first != second and os.path.exists(first) and rows.count() == 1
+
+
+def test_malformed_csv_values_are_quarantined_and_reingest_replaces(spark, tmp_path):
+    # Log lines made up for this test.
+    head = "user_id,sku_id,time,model_id,type,cate,brand\n"
+    log = tmp_path / "log.csv"
+    log.write_text(head + "7.0,10,2016-02-29 23:00:00,,1,8,100\n7.5,10,2016-02-28 23:00:00,,1,8,100\n"
+                   "x,10,2016-02-28 23:00:00,,1,8,100\n8,10,2016-02-30 23:00:00,,1,8,100\n9,10,2016-03-01 00:00:00,,1,8,100\n")
+    table, bad = str(tmp_path / "table"), str(tmp_path / "bad")
+    stored = ingest.ingest_action_log(ingest.read_actions_csv(spark, str(log)), table, bad)
+    assert {r.user_id for r in stored.collect()} == {7, 9}
+    assert sorted(r.reason for r in spark.read.parquet(bad).collect()) == ["missing time", "missing user_id", "missing user_id"]
+    log.write_text(head + "9,10,2016-03-01 00:00:00,,1,8,100\n")
+    assert ingest.ingest_action_log(ingest.read_actions_csv(spark, str(log)), table, bad).count() == 1
+    log.write_text(head)
+    assert ingest.ingest_action_log(ingest.read_actions_csv(spark, str(log)), table, bad).count() == 0
+
+
+def test_daily_buyers_within_their_bounds(spark):
+    start = dt.datetime(2016, 3, 1)
+    many = spark.range(60_000).select(
+        (F.col("id") % 40_000).alias("user_id"), F.lit(1).cast("long").alias("sku_id"), F.lit(start).cast("timestamp_ntz").alias("time"),
+        F.when(F.col("id") < 99, 4).otherwise(1).alias("type"))
+    quiet = many.limit(5).withColumn("type", F.lit(1)).withColumn("time", F.lit(start + dt.timedelta(1)).cast("timestamp_ntz"))
+    first, second = profile.approx_daily_buyers(many.unionByName(quiet)).orderBy("day").collect()
+    assert abs(first.active_users - 40_000) < 2_000 and (first.buyers, first.ordered_pairs, first.actions) == (99, 99, 60_000)
+    assert (second.buyers, second.ordered_pairs, second.actions) == (0, 0, 5)
+
+
 def test_feature_store_reuses_matching_settings(spark, tmp_path):
     a, u, p, r, _ = frames(spark)
     path = str(tmp_path / "features")
