@@ -18,12 +18,12 @@ from pyspark.sql.utils import AnalysisException
 
 import hashlib
 
-from cartcast.operators import dimensions, evaluation, labels, profile, ranking, ratios, reviews as review_ops, sampling, windows
+from cartcast.operators import dimensions, evaluation, feature_quality, labels, profile, ranking, ratios, reviews as review_ops, sampling, windows
 from cartcast.operators import model as model_ops
 from cartcast.plans import backtest as backtests, counts, features, store, training
 from cartcast.session import materialize, work_dir
 from cartcast.settings import DEFAULT_SETTINGS, cutoff_series
-from cartcast.sources import ingest, scan, sinks, tables
+from cartcast.sources import ingest, raw_lines, scan, sinks, tables
 from cartcast.streaming import aggregates, ingest as stream_ingest
 
 D = dt.date
@@ -237,6 +237,21 @@ def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
                               output_dir(spark, data_dir, "predictions"))
 
 
+def backtest_odd_half(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest on the half of the candidates that training's half samples leave out."""
+    c, actions = D(2016, 3, 31), tables.actions(spark, data_dir)
+    return backtests.backtest(backtests.odd_half(tables.scores(spark, data_dir), actions, c, S), actions,
+                              tables.products(spark, data_dir), [c], S, output_dir(spark, data_dir, "odd_half_predictions"))
+
+
+def backtest_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One cut-off's backtest report by user level and by item brand."""
+    c = D(2016, 3, 31)
+    picks = ranking.picks_with_decisions(_scores_at(spark, data_dir, c), S.threshold)
+    return evaluation.segment_report(picks, _truth(spark, data_dir, [c]), tables.users(spark, data_dir),
+                                     tables.products(spark, data_dir))
+
+
 def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtests.rolling_backtest(tables.scores(spark, data_dir), tables.actions(spark, data_dir),
                                       tables.products(spark, data_dir), BACKTEST_CUTOFFS, S,
@@ -333,6 +348,29 @@ def ingest_review_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid
 
 
+def _csv_lines(spark: SparkSession, data_dir: str, files: str) -> DataFrame:
+    return spark.read.parquet(tables.table_path(data_dir, "csv_lines")).where(F.col("file").like(files))
+
+
+def import_action_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly raw log files as one typed log, stored by day."""
+    return raw_lines.import_actions(_csv_lines(spark, data_dir, "action\\_%"), output_dir(spark, data_dir, "imported_actions"))
+
+
+def import_user_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return raw_lines.import_users(_csv_lines(spark, data_dir, "user.csv"), output_dir(spark, data_dir, "rejected_user_lines"))
+
+
+def import_product_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return raw_lines.import_products(_csv_lines(spark, data_dir, "product.csv"),
+                                     output_dir(spark, data_dir, "rejected_product_lines"))
+
+
+def import_review_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return raw_lines.import_reviews(_csv_lines(spark, data_dir, "comment.csv"),
+                                    output_dir(spark, data_dir, "rejected_review_lines"))
+
+
 # ---- training rows and the model ------------------------------------------------------
 
 def _inp(spark: SparkSession, data_dir: str) -> training.Inputs:
@@ -361,6 +399,12 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_ops.feature_vectors(features.training_features(*_inputs(spark, data_dir), D(2016, 3, 26), S))
 
 
+def feature_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each feature alone tells buyers' pairs from the rest."""
+    rows = features.training_features(*_inputs(spark, data_dir), D(2016, 3, 26), S)
+    return feature_quality.feature_analysis(rows, features.feature_names(S.windows))
+
+
 def materialize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.materialize_features(*_inputs(spark, data_dir), BACKTEST_CUTOFFS, _store(spark, data_dir), S)
 

@@ -31,7 +31,7 @@ def whole_number_id(col: Column) -> Column:
     return F.regexp_extract(F.trim(col.cast("string")), r"^([+-]?\d+)(\.0*)?$", 1).try_cast("long")
 
 
-def _first_failure(checks: list[tuple[Column, str]]) -> Column:
+def first_failure(checks: list[tuple[Column, str]]) -> Column:
     """The reason of the first failing check, or null when every check passes."""
     reason = None
     for ok, why in checks:
@@ -42,7 +42,7 @@ def _first_failure(checks: list[tuple[Column, str]]) -> Column:
 
 def split_valid(df: DataFrame, checks: list[tuple[Column, str]]) -> tuple[DataFrame, DataFrame]:
     """(valid rows, invalid rows with ``reason``) from one pass of rule checks."""
-    marked = df.withColumn("reason", _first_failure(checks))
+    marked = df.withColumn("reason", first_failure(checks))
     return marked.where(F.col("reason").isNull()).drop("reason"), marked.where(F.col("reason").isNotNull())
 
 
