@@ -1,127 +1,146 @@
 """Cross-entropy difference between a target and a background language model.
 
-Both are bigram models over the same words, trained on the target texts and on
+Both are bigram models over the same words, counted on the target texts and on
 all texts. A document's score is the mean over its words of the background
 model's log probability less the target model's: low scores read like the
 target.
+
+Every word and pair of words of the whole collection is counted, so the counts
+are far too many for one machine. Documents are handled in chunks and counts in
+slices, both of bounded size: a chunk sends each slice the words and pairs that
+belong there, and gets their totals back.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.llm.wordhash import mix, words
 
-#: Slots of the shared vocabulary and of its bigrams, as powers of two. Words
-#: that share a slot share their counts, which bounds both models' memory
-#: (12 MB each) whatever the corpus holds.
-WORD_BITS, PAIR_BITS = 19, 21
-#: Strength of the vocabulary in word, and of words in bigram probabilities.
+#: Bytes of text whose documents one task scores at once, and bytes of text
+#: that add a slice of the counts.
+CHUNK_BYTES, SLICE_BYTES = 1 << 22, 1 << 25
+#: Strength of the background's word frequencies in the target's, and of words in pairs.
 PRIOR = 8.0
 
-_START = np.uint64(0x5851F42D4C957F2D)
-
-
-def _slots(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Slots of each word, of the word before it and of both together."""
-    before = np.empty_like(hashes)
-    before[1:] = hashes[:-1]
-    before[offsets[:-1][offsets[:-1] < len(hashes)]] = _START
-    last = lambda x, bits: (x >> np.uint64(64 - bits)).astype(np.int64)
-    return last(hashes, WORD_BITS), last(before, WORD_BITS), last(mix(before + hashes * np.uint64(3)), PAIR_BITS)
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of one task's words, histories and bigrams: all texts and target texts."""
-    sizes = (1 << WORD_BITS, 1 << WORD_BITS, 1 << PAIR_BITS)
-    counts = [[np.zeros(n, np.int64) for n in sizes] for _ in range(2)]
-    for batch in batches:
-        target = batch.column(1).to_numpy(zero_copy_only=False)
-        for first, hashes, offsets in words(batch.column(0)):
-            slots = _slots(hashes, offsets)
-            chosen = np.repeat(target[first : first + len(offsets) - 1], np.diff(offsets))
-            for kind, slot in enumerate(slots):
-                np.add.at(counts[0][kind], slot, 1)
-                np.add.at(counts[1][kind], slot[chosen], 1)
-    for kind in range(3):
-        slot = np.flatnonzero(counts[0][kind])
-        for at in range(0, len(slot), 1 << 16):
-            part = slot[at : at + (1 << 16)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(part + (kind << 40)), pa.array(counts[0][kind][part]), pa.array(counts[1][kind][part])],
-                names=["slot", "background", "target"])
-
-
-@dataclass(frozen=True)
-class Counts:
-    """Word, history and bigram counts of one model, by slot."""
-
-    word: np.ndarray
-    history: np.ndarray
-    pair: np.ndarray
-
-    def log_probability(self, word: np.ndarray, before: np.ndarray, pair: np.ndarray) -> np.ndarray:
-        total = float(self.word.sum(dtype=np.float64))
-        alone = (self.word[word] + PRIOR / len(self.word)) / (total + PRIOR)
-        return np.log((self.pair[pair] + PRIOR * alone) / (self.history[before] + PRIOR))
-
-
-def train(docs: DataFrame, text_col: str = "text", target_col: str = "target") -> tuple[Counts, Counts]:
-    """The background and the target model of ``docs``.
-
-    All rows train the background, those with a true ``target_col`` (null is
-    false) the target model. Counts are summed by slot on the cluster; only the
-    finished tables, of fixed size, come to the driver.
+#: Stand for the start of a text and for the number of all words.
+_START, _ALL = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
+
+
+def _entries(texts: pa.Array, slices: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words per text, the distinct entries to count, and where each occurrence stands.
+
+    Occurrences are all words, then all pairs, then the start and the total. An
+    entry has its slice in the upper half and 32 bits of its hash in the lower.
     """
-    rows = docs.select(F.col(text_col).cast("string").alias("text"), F.coalesce(target_col, F.lit(False)).alias("target"))
-    counted = rows.mapInArrow(_count, "slot bigint, background bigint, target bigint")
-    table = counted.groupBy("slot").agg(
-        F.sum("background").cast("float").alias("background"), F.sum("target").cast("float").alias("target")).toArrow()
-    slot = table["slot"].to_numpy()
-    models = []
+    runs = list(words(texts))
+    sizes = np.concatenate([np.diff(offsets) for _, _, offsets in runs])
+    hashes = np.concatenate([found for _, found, _ in runs])
+    pairs = mix(_before(hashes, sizes, _START) + hashes * np.uint64(3))
+    keys = np.concatenate([hashes, pairs, [_START, _ALL]])
+    entries = (keys & np.uint64(0xFFFFFFFF)) % np.uint64(slices) << np.uint64(32) | keys >> np.uint64(32)
+    order = np.argsort(entries)
+    entries = entries[order]
+    new = np.concatenate(([True], entries[1:] != entries[:-1]))
+    place = np.empty(len(order), np.int64)
+    place[order] = np.cumsum(new) - 1
+    return sizes, entries[new], place
+
+
+def _before(values: np.ndarray, sizes: np.ndarray, start) -> np.ndarray:
+    """The value of the word before each word; ``start`` for the first of a text."""
+    out = np.roll(values, 1)
+    out[(np.cumsum(sizes) - sizes)[sizes > 0]] = start
+    return out
+
+
+def _count(slices: int):
+    """One row per slice with the entries of a chunk and how often they occur."""
+    def count(chunk: pa.Table) -> pa.Table:
+        sizes, entries, place = _entries(chunk["text"], slices)
+        chosen = chunk["target"].to_numpy()
+        counts = []
+        for of_texts in (np.ones(len(sizes)), chosen.astype(float)):
+            of_words = np.repeat(of_texts, sizes)
+            weights = np.concatenate([of_words, of_words, [of_texts[sizes > 0].sum(), of_words.sum()]])
+            counts.append(np.bincount(place, weights, len(entries)).astype(np.float32))
+        part = (entries >> np.uint64(32)).astype(np.int64)
+        starts = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
+        ends = pa.array(np.append(starts, len(part)).astype(np.int32))
+        keys = (entries & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32)
+        return pa.table({
+            "chunk": pa.array(np.full(len(starts), chunk["chunk"][0].as_py())), "slice": pa.array(part[starts]),
+            **{name: pa.ListArray.from_arrays(ends, pa.array(values)) for name, values in (
+                ("entry", keys), ("background", counts[0]), ("target", counts[1]))}})
+    return count
+
+
+def _total(rows: pa.Table) -> pa.Table:
+    """Replace each chunk's own counts of one slice by those of all chunks."""
+    lists = {name: rows[name].combine_chunks() for name in ("entry", "background", "target")}
+    flat = {name: values.flatten().to_numpy() for name, values in lists.items()}
+    order = np.argsort(flat["entry"])
+    entries = flat["entry"][order]
+    starts = np.flatnonzero(np.concatenate(([True], entries[1:] != entries[:-1])))
+    repeats = np.diff(np.append(starts, len(entries)))
+    ends = pa.array(np.concatenate(([0], np.cumsum(lists["entry"].value_lengths().to_numpy()))).astype(np.int32))
+    out = {"chunk": rows["chunk"], "slice": rows["slice"]}
     for name in ("background", "target"):
-        values, parts = table[name].to_numpy(), []
-        for kind, bits in enumerate((WORD_BITS, WORD_BITS, PAIR_BITS)):
-            own = slot >> 40 == kind
-            part = np.zeros(1 << bits, np.float32)
-            part[slot[own] & ((1 << 40) - 1)] = values[own]
-            parts.append(part)
-        models.append(Counts(*parts))
-    return models[0], models[1]
-
-
-def cross_entropy_difference(spark: SparkSession, docs: DataFrame, background: Counts, target: Counts,
-                             id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        values = np.empty(len(order), np.float32)
+        values[order] = np.repeat(np.add.reduceat(flat[name][order].astype(float), starts), repeats)
+        out[name] = pa.ListArray.from_arrays(ends, pa.array(values))
+    return pa.table(out)
+
+
+def _score(slices: int):
+    """Losses of a chunk's documents, given the totals of its entries."""
+    def score(chunk: pa.Table, totals: pa.Table) -> pa.Table:
+        sizes, _, place = _entries(chunk["text"], slices)
+        n = int(sizes.sum())
+        word, pair, before = place[:n], place[n : 2 * n], _before(place[:n], sizes, place[-2])
+        totals = totals.sort_by("slice")
+        background, target = (totals[name].combine_chunks().flatten().to_numpy().astype(float) for name in ("background", "target"))
+        # A word is judged by all others: its own occurrence is taken off the counts.
+        own = np.repeat(chunk["target"].to_numpy().astype(float), sizes)
+        common = (background[word] - 0.5) / background[place[-1]]
+        alone = (target[word] - own + PRIOR * common) / (target[place[-1]] - own + PRIOR)
+        losses = []
+        for counts, less, back in ((target, own, alone), (background, 1.0, common)):
+            loss = -np.log((counts[pair] - less + PRIOR * back) / (counts[before] - less + PRIOR))
+            summed = np.concatenate(([0.0], np.cumsum(loss)))
+            ends = np.cumsum(sizes)
+            losses.append((summed[ends] - summed[ends - sizes]) / np.maximum(sizes, 1))
+        return pa.table({"id": chunk["id"], "n_words": pa.array(sizes.astype(np.int64)), "target_loss": pa.array(losses[0]),
+                         "background_loss": pa.array(losses[1]), "difference": pa.array(losses[0] - losses[1])})
+    return score
+
+
+def cross_entropy_difference(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                             target_col: str = "target") -> DataFrame:
     """Score every row: its id, ``n_words``, both losses per word and their difference.
 
-    ``difference`` is the target model's loss less the background's: negative
-    for texts that read more like the target. Texts without words, nulls among
-    them, have no words to lose on: all three are 0. Null and repeated ids are
-    ordinary rows. Other columns are not read.
-    """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    shared = spark.sparkContext.broadcast((background, target))
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, losses = np.zeros(len(batch), np.int64), np.zeros((2, len(batch)))
-            for first, hashes, offsets in words(batch.column(1)):
-                n = np.diff(offsets)
-                sizes[first : first + len(n)] = n
-                slots = _slots(hashes, offsets)
-                for k, model in enumerate(shared.value):
-                    summed = np.concatenate(([0.0], np.cumsum(model.log_probability(*slots))))
-                    losses[k, first : first + len(n)] = -(summed[offsets[1:]] - summed[offsets[:-1]]) / np.maximum(n, 1)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes), pa.array(losses[1]), pa.array(losses[0]), pa.array(losses[1] - losses[0])],
-                names=["id", "n_words", "target_loss", "background_loss", "difference"])
+    All rows train the background model, those with a true ``target_col`` (null
+    is false) also the target model. ``difference`` is the target model's loss
+    less the background's: negative for texts that read more like the target.
+    Without any target text both models nearly agree.
 
+    Texts without words, nulls among them, have no words to lose on: all three
+    are 0. Null and repeated ids are ordinary rows. Other columns are not read.
+    """
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"),
+                       F.coalesce(F.col(target_col), F.lit(False)).alias("target"))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # Several groups for every task, so that tasks get even shares of small inputs too.
+    least = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks, slices = size // CHUNK_BYTES + least, size // SLICE_BYTES + least
+    chunked = rows.withColumn("chunk", F.pmod(F.xxhash64("id", "text"), F.lit(chunks)))
+    counted = chunked.groupBy("chunk").applyInArrow(
+        _count(slices), "chunk bigint, slice bigint, entry array<int>, background array<float>, target array<float>")
+    totals = counted.groupBy("slice").applyInArrow(
+        _total, "chunk bigint, slice bigint, background array<float>, target array<float>")
     schema = (f"id {rows.schema['id'].dataType.simpleString()}, n_words bigint, target_loss double, "
               "background_loss double, difference double")
-    return rows.mapInArrow(apply, schema).withColumnRenamed("id", id_col)
+    return chunked.groupBy("chunk").cogroup(totals.groupBy("chunk")).applyInArrow(_score(slices), schema).withColumnRenamed("id", id_col)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartcast.llm.boilerplate import remove_shared_lines
 from cartcast.llm.decontaminate import contaminated
-from cartcast.llm.lm_scoring import cross_entropy_difference, train
+from cartcast.llm.lm_scoring import cross_entropy_difference
 from cartcast.llm.minmax_dedup import near_duplicates
 from cartcast.llm.mixing import mix, target_sizes, word_count
 from cartcast.llm.quality import fit, score
@@ -69,8 +69,7 @@ def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more each document reads like good documents than like all documents."""
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")
     good = _table(spark, data_dir, "labels").where("quality = 1 AND toxic = 0").select("doc_id", F.lit(True).alias("target"))
-    background, target = train(documents.join(good, "doc_id", "left"))
-    return cross_entropy_difference(spark, documents, background, target)
+    return cross_entropy_difference(documents.join(good.distinct(), "doc_id", "left"))
 
 
 def without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
