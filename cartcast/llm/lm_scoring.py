@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from cartcast.llm.wordhash import mix, words
 
 #: Bytes of text whose documents one task scores at once, and bytes of text
 #: that add a slice of the counts.
-CHUNK_BYTES, SLICE_BYTES = 1 << 22, 1 << 25
+CHUNK_BYTES, SLICE_BYTES = 1 << 23, 1 << 25
 #: Strength of the background's word frequencies in the target's, and of words in pairs.
 PRIOR = 8.0
 
@@ -36,7 +37,7 @@ def _entries(texts: pa.Array, slices: int) -> tuple[np.ndarray, np.ndarray, np.n
     Occurrences are all words, then all pairs, then the start and the total. An
     entry has its slice in the upper half and 32 bits of its hash in the lower.
     """
-    runs = list(words(texts))
+    runs = list(words(texts)) or [(0, np.empty(0, np.uint64), np.zeros(1, np.int64))]
     sizes = np.concatenate([np.diff(offsets) for _, _, offsets in runs])
     hashes = np.concatenate([found for _, found, _ in runs])
     pairs = mix(_before(hashes, sizes, _START) + hashes * np.uint64(3))
@@ -50,6 +51,12 @@ def _entries(texts: pa.Array, slices: int) -> tuple[np.ndarray, np.ndarray, np.n
     return sizes, entries[new], place
 
 
+def _documents(chunk: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The documents of a chunk, and 1 for those that the chunk's other rows name as target texts."""
+    docs, named = chunk.filter(pc.invert(chunk["names_target"])), chunk.filter(chunk["names_target"])
+    return docs, pc.is_in(docs["id"], value_set=named["id"].combine_chunks()).to_numpy().astype(float)
+
+
 def _before(values: np.ndarray, sizes: np.ndarray, start) -> np.ndarray:
     """The value of the word before each word; ``start`` for the first of a text."""
     out = np.roll(values, 1)
@@ -60,10 +67,10 @@ def _before(values: np.ndarray, sizes: np.ndarray, start) -> np.ndarray:
 def _count(slices: int):
     """One row per slice with the entries of a chunk and how often they occur."""
     def count(chunk: pa.Table) -> pa.Table:
-        sizes, entries, place = _entries(chunk["text"], slices)
-        chosen = chunk["target"].to_numpy()
+        docs, chosen = _documents(chunk)
+        sizes, entries, place = _entries(docs["text"], slices)
         counts = []
-        for of_texts in (np.ones(len(sizes)), chosen.astype(float)):
+        for of_texts in (np.ones(len(sizes)), chosen):
             of_words = np.repeat(of_texts, sizes)
             weights = np.concatenate([of_words, of_words, [of_texts[sizes > 0].sum(), of_words.sum()]])
             counts.append(np.bincount(place, weights, len(entries)).astype(np.float32))
@@ -98,13 +105,14 @@ def _total(rows: pa.Table) -> pa.Table:
 def _score(slices: int):
     """Losses of a chunk's documents, given the totals of its entries."""
     def score(chunk: pa.Table, totals: pa.Table) -> pa.Table:
-        sizes, _, place = _entries(chunk["text"], slices)
+        docs, chosen = _documents(chunk)
+        sizes, _, place = _entries(docs["text"], slices)
         n = int(sizes.sum())
         word, pair, before = place[:n], place[n : 2 * n], _before(place[:n], sizes, place[-2])
         totals = totals.sort_by("slice")
         background, target = (totals[name].combine_chunks().flatten().to_numpy().astype(float) for name in ("background", "target"))
         # A word is judged by all others: its own occurrence is taken off the counts.
-        own = np.repeat(chunk["target"].to_numpy().astype(float), sizes)
+        own = np.repeat(chosen, sizes)
         common = (background[word] - 0.5) / background[place[-1]]
         alone = (target[word] - own + PRIOR * common) / (target[place[-1]] - own + PRIOR)
         losses = []
@@ -113,30 +121,33 @@ def _score(slices: int):
             summed = np.concatenate(([0.0], np.cumsum(loss)))
             ends = np.cumsum(sizes)
             losses.append((summed[ends] - summed[ends - sizes]) / np.maximum(sizes, 1))
-        return pa.table({"id": chunk["id"], "n_words": pa.array(sizes.astype(np.int64)), "target_loss": pa.array(losses[0]),
+        return pa.table({"id": docs["id"], "n_words": pa.array(sizes.astype(np.int64)), "target_loss": pa.array(losses[0]),
                          "background_loss": pa.array(losses[1]), "difference": pa.array(losses[0] - losses[1])})
     return score
 
 
-def cross_entropy_difference(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                             target_col: str = "target") -> DataFrame:
+def cross_entropy_difference(docs: DataFrame, targets: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every row: its id, ``n_words``, both losses per word and their difference.
 
-    All rows train the background model, those with a true ``target_col`` (null
-    is false) also the target model. ``difference`` is the target model's loss
-    less the background's: negative for texts that read more like the target.
-    Without any target text both models nearly agree.
+    All rows train the background model, those whose id is in ``targets`` also
+    the target model. ``difference`` is the target model's loss less the
+    background's: negative for texts that read more like the target. Without
+    any target text both models nearly agree.
 
     Texts without words, nulls among them, have no words to lose on: all three
-    are 0. Null and repeated ids are ordinary rows. Other columns are not read.
+    are 0. Rows with a null id are never target texts; rows of one id are
+    handled together. Other columns are not read.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"),
-                       F.coalesce(F.col(target_col), F.lit(False)).alias("target"))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # Several groups for every task, so that tasks get even shares of small inputs too.
-    least = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    least = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunks, slices = size // CHUNK_BYTES + least, size // SLICE_BYTES + least
-    chunked = rows.withColumn("chunk", F.pmod(F.xxhash64("id", "text"), F.lit(chunks)))
+    # Target ids travel beside the texts, which are so shuffled once and not for a join as well.
+    named = targets.select(F.col(id_col).cast(rows.schema["id"].dataType).alias("id"), F.lit(None).cast("string").alias("text"))
+    chunked = rows.withColumn("names_target", F.lit(False)).unionByName(
+        named.where("id IS NOT NULL").withColumn("names_target", F.lit(True)))
+    chunked = chunked.withColumn("chunk", F.pmod(F.when(F.col("id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("id")), F.lit(chunks)))
     counted = chunked.groupBy("chunk").applyInArrow(
         _count(slices), "chunk bigint, slice bigint, entry array<int>, background array<float>, target array<float>")
     totals = counted.groupBy("slice").applyInArrow(

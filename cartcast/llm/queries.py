@@ -68,8 +68,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more each document reads like good documents than like all documents."""
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")
-    good = _table(spark, data_dir, "labels").where("quality = 1 AND toxic = 0").select("doc_id", F.lit(True).alias("target"))
-    return cross_entropy_difference(documents.join(good.distinct(), "doc_id", "left"))
+    return cross_entropy_difference(documents, _table(spark, data_dir, "labels").where("quality = 1 AND toxic = 0"))
 
 
 def without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
