@@ -14,7 +14,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 import hashlib
 
@@ -318,18 +317,8 @@ def ingest_action_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_action_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reads the day-partitioned stored log when ingested, else the raw table."""
-    return scan.scan_action_range(_stored_or_raw_log(spark, data_dir),
-                                  dt.datetime(2016, 3, 16), dt.datetime(2016, 3, 31))
-
-
-def _stored_or_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = output_dir(spark, data_dir, "action_log")
-    try:
-        return ingest.read_action_log(spark, path)
-    except AnalysisException:
-        return ingest.ingest_action_log(tables.actions(spark, data_dir), path,
-                                        output_dir(spark, data_dir, "action_log_quarantine"))
+    """Rows of the log from 16 to 30 March; the time bounds reach the Parquet reader."""
+    return scan.scan_action_range(tables.actions(spark, data_dir), dt.datetime(2016, 3, 16), dt.datetime(2016, 3, 31))
 
 
 def ingest_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ are unpivoted afterwards, so the data is never re-read per cohort or column.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
@@ -62,22 +64,21 @@ def product_cohorts(products: DataFrame) -> DataFrame:
 
 
 def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per (table, column): the table's rows, the column's nulls and distinct non-null values."""
+    """Per (table, column): the table's rows, the column's nulls and distinct non-null values.
+
+    Each column is counted by its values on its own, so Parquet reads it once
+    and no row is copied.
+    """
     parts = []
     for name, df in tables.items():
-        aggs = [F.count(F.lit(1)).alias("_rows")]
         for c in df.columns:
-            aggs += [F.count_if(F.col(c).isNull()).alias(f"_n_{c}"), F.count_distinct(F.col(c)).alias(f"_d_{c}")]
-        one = df.agg(*aggs)
-        entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_n_{c}").cast("long").alias("nulls"),
-                                     F.col(f"_d_{c}").cast("long").alias("distinct_values")) for c in df.columns])
-        parts.append(one.select(F.lit(name).alias("table_name"), F.col("_rows").cast("long").alias("rows"),
-                                F.explode(entries).alias("e"))
-                     .select("table_name", "e.column_name", "rows", "e.nulls", "e.distinct_values"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            values = df.groupBy(F.col(c).alias("value")).agg(F.count("*").alias("n"))
+            parts.append(values.agg(
+                F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+                F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+                F.count("value").alias("distinct_values")).select(
+                F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), "rows", "nulls", "distinct_values"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def value_frequencies(columns_by_table: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
@@ -123,10 +124,17 @@ def catalog_coverage(actions: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def daily_action_counts(actions: DataFrame) -> DataFrame:
-    """Per (day, type): rows, distinct users and items, rows with a page module."""
-    return actions.groupBy(day_of(F.col("time")).alias("day"), "type").agg(
-        F.count(F.lit(1)).alias("actions"), F.count_distinct("user_id").alias("users"),
-        F.count_distinct("sku_id").alias("skus"), F.count("model_id").alias("with_model"))
+    """Per (day, type): rows, distinct users and items, rows with a page module.
+
+    Users and items are counted apart, each from one row per day, type and id.
+    """
+    rows = actions.withColumn("day", day_of(F.col("time")))
+    none = F.lit(0).cast("long")
+    users = rows.groupBy("day", "type", "user_id").agg(F.count("*").alias("actions"), F.count("model_id").alias("with_model"))
+    users = users.select("day", "type", "actions", F.col("user_id").isNotNull().cast("long").alias("users"), none.alias("skus"), "with_model")
+    items = rows.select("day", "type", "sku_id").distinct().select(
+        "day", "type", none.alias("actions"), none.alias("users"), F.col("sku_id").isNotNull().cast("long").alias("skus"), none.alias("with_model"))
+    return users.unionByName(items).groupBy("day", "type").agg(*(F.sum(c).alias(c) for c in ("actions", "users", "skus", "with_model")))
 
 
 def action_duplicates(actions: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.functions.encoding import one_hot_columns
-from cartcast.functions.timeframe import between_half_open, cutoff_frame, day_of, filter_time
+from cartcast.functions.timeframe import between_half_open, day_of, filter_time
 from cartcast.settings import ACTION_TYPES, DEFAULT_SETTINGS, KEYS, to_date
 
 COUNT_COLUMNS = tuple(f"action_{k}" for k in ACTION_TYPES)
@@ -58,7 +58,7 @@ def daily_pair_counts(actions: DataFrame) -> DataFrame:
     )
 
 
-def _attach_cutoffs(events: DataFrame, cutoffs, lookback_days: int, spark) -> DataFrame:
+def _attach_cutoffs(events: DataFrame, cutoffs, lookback_days: int) -> DataFrame:
     """Pair each daily event with every cut-off whose look-back covers its day."""
     dates = sorted({to_date(c) for c in cutoffs})
     if len(dates) == 1:
@@ -66,9 +66,9 @@ def _attach_cutoffs(events: DataFrame, cutoffs, lookback_days: int, spark) -> Da
         return (events.where((F.col("day") >= F.lit(c - dt.timedelta(days=lookback_days)))
                              & (F.col("day") < F.lit(c)))
                 .withColumn("cutoff", F.lit(c)))
-    cut = F.broadcast(cutoff_frame(spark, dates))
-    cond = (events["day"] >= F.date_sub(cut["cutoff"], lookback_days)) & (events["day"] < cut["cutoff"])
-    return events.join(cut, cond, "inner")
+    covering = F.filter(F.array(*(F.lit(c) for c in dates)), lambda c: (
+        F.col("day") >= F.date_sub(c, lookback_days)) & (F.col("day") < c))
+    return events.withColumn("cutoff", F.explode(covering))
 
 
 def window_counts(events: DataFrame, cutoffs, windows=DEFAULT_SETTINGS.windows,
@@ -80,12 +80,11 @@ def window_counts(events: DataFrame, cutoffs, windows=DEFAULT_SETTINGS.windows,
     Candidates are the keys with any event in the longest window. Output:
     ``cutoff``, the keys and ``action_{k}_{w}`` for every type and window.
     """
-    spark = events.sparkSession
     longest = max(windows)
     dates = sorted({to_date(c) for c in cutoffs})
     lo, hi = dates[0] - dt.timedelta(days=longest), dates[-1]
     bounded = events.where((F.col("day") >= F.lit(lo)) & (F.col("day") < F.lit(hi)))
-    paired = _attach_cutoffs(bounded, dates, longest, spark)
+    paired = _attach_cutoffs(bounded, dates, longest)
     aggs: list[Column] = []
     for w in windows:
         inside = F.col("day") >= F.date_sub(F.col("cutoff"), w)
@@ -100,12 +99,13 @@ def log_window_counts(actions: DataFrame, cutoffs, windows=DEFAULT_SETTINGS.wind
     """:func:`window_counts` straight from the raw log.
 
     The union of all look-back intervals is stated on ``time`` first, so the
-    Parquet scan skips everything outside it.
+    Parquet scan skips everything outside it. For several cut-offs the log is
+    reduced to daily counts before its rows are repeated for each of them.
     """
     dates = sorted({to_date(c) for c in cutoffs})
     longest = max(windows)
     rows = filter_time(actions, dates[0] - dt.timedelta(days=longest), dates[-1])
-    return window_counts(daily_events(rows), dates, windows)
+    return window_counts(daily_events(rows) if len(dates) == 1 else daily_pair_counts(rows), dates, windows)
 
 
 def pair_action_counts(actions: DataFrame, cutoff, window_days: int) -> DataFrame:

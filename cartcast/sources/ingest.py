@@ -164,11 +164,8 @@ def validate_reviews(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     typed = reviews.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in REVIEW_SCHEMA.fields])
     state = F.struct("comment_num", "has_bad_comment", "bad_comment_rate")
-    grouped = typed.groupBy("dt", "sku_id").agg(F.min(state).alias("lo"), F.max(state).alias("hi"),
-                                                  F.count_if(state.isNull() | F.col("comment_num").isNull()
-                                                             | F.col("has_bad_comment").isNull()
-                                                             | F.col("bad_comment_rate").isNull()).alias("holes"))
-    clean = (F.col("lo") == F.col("hi")) & (F.col("holes") == 0) & F.col("dt").isNotNull() & F.col("sku_id").isNotNull()
+    grouped = typed.groupBy("dt", "sku_id").agg(F.min(state).alias("lo"), F.max(state).alias("hi"))
+    clean = F.col("lo").eqNullSafe(F.col("hi")) & F.col("dt").isNotNull() & F.col("sku_id").isNotNull()
     valid = grouped.where(clean).select("dt", "sku_id", "lo.comment_num", "lo.has_bad_comment", "lo.bad_comment_rate")
     conflicts = grouped.where(~F.coalesce(clean, F.lit(False))).select("dt", "sku_id")
     bad = typed.join(conflicts, ["dt", "sku_id"], "left_semi").withColumn(

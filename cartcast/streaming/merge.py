@@ -1,125 +1,74 @@
-"""Idempotent merges of aggregated batches into a stored, partitioned table.
-
-A merge adds a batch's aggregates to the stored rows of the partitions it
-touches: sums add, minimums and maximums combine, new keys are inserted. The
-stored table is plain Parquet partitioned by one column; each merge rewrites
-only the touched partitions, so a table partitioned by day and a hash
-bucket of the key rewrites, for a late row, one bucket of its day.
-
-Every batch has an id, and a small ledger under ``_ledger`` records it in two
-steps. The merged partitions are first written to ``_staging/<batch>``; the
-ledger then marks the batch *staged*; the staged partitions replace the live
-ones (dynamic partition overwrite); finally the ledger marks it *merged*. A
-rerun skips merged batches and, for a staged one, repeats only the
-replacement from the staged copy, so a stop at any point neither loses nor
-double counts a batch. Folders starting with ``_`` are invisible to readers
-of the table.
+"""Aggregates kept up to date by adding batches, each exactly once.
+
+Every batch is written to a folder of its own, named by its id, and readers
+add up all batches: sums add, minimums and maximums combine. No batch touches
+another's files, so batches may come in any order and at the same time, and a
+stopped one only leaves a folder without its success marker, which readers
+skip and a rerun replaces.
+
+:func:`compact` writes the total of all batches as a new version that lists
+the batch ids it holds; readers add only later batches to it. The folders of
+listed batches are no longer read and may be deleted by the table's owner.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
-
 
-def _ledger_path(table_path: str) -> str:
-    return f"{table_path.rstrip('/')}/_ledger"
 
-
-def _safe_id(batch_id: str) -> str:
-    text = str(batch_id)
-    if not text.replace("-", "").replace("_", "").isalnum():
-        raise ValueError(f"batch ids are letters, digits, '-' and '_': {batch_id!r}")
-    return text
+def _complete(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> list[str]:
+    """Names of the folders in ``folder`` whose write has ended."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    ended = fs.globStatus(path(f"{folder}/*/{marker}")) or []
+    depth = marker.count("/") + 1
+    return sorted(status.getPath().toString().split("/")[-depth - 1] for status in ended)
 
 
-def ledger(spark: SparkSession, table_path: str) -> DataFrame:
-    """(batch_id, state) of every batch recorded for the table."""
-    try:
-        return spark.read.schema("note string, batch_id string, state string").json(_ledger_path(table_path)) \
-            .select("batch_id", "state").distinct()
-    except AnalysisException:
-        return spark.createDataFrame([], "batch_id string, state string")
+def _version(spark: SparkSession, table_path: str) -> str | None:
+    """Folder of the latest complete version."""
+    found = _complete(spark, f"{table_path}/versions", "batches/_SUCCESS")
+    return f"{table_path}/versions/{found[-1]}" if found else None
 
 
-def _batch_state(spark: SparkSession, table_path: str, batch_id: str) -> str | None:
-    rows = ledger(spark, table_path).where(F.col("batch_id") == batch_id).select("state").collect()
-    states = {r["state"] for r in rows}
-    if "merged" in states:
-        return "merged"
-    if "staged" in states:
-        return "staged"
-    return None
+def _held(spark: SparkSession, version: str | None) -> set[str]:
+    return {r.batch_id for r in spark.read.parquet(f"{version}/batches").collect()} if version else set()
 
 
-def _record(spark: SparkSession, table_path: str, batch_id: str, state: str) -> None:
-    path = f"{_ledger_path(table_path)}/batch_id={batch_id}/state={state}"
-    spark.createDataFrame([(state,)], "note string").write.mode("overwrite").json(path)
+def merged_batches(spark: SparkSession, table_path: str) -> set[str]:
+    """Ids of all batches that count in the table."""
+    return set(_complete(spark, f"{table_path}/batches")) | _held(spark, _version(spark, table_path))
 
 
-def _read_table(spark: SparkSession, table_path: str, schema_df: DataFrame) -> DataFrame | None:
-    try:
-        stored = spark.read.parquet(table_path)
-    except AnalysisException:
-        return None
-    return stored.select([F.col(c).cast(schema_df.schema[c].dataType).alias(c) for c in schema_df.columns])
+def add_batch(batch: DataFrame, table_path: str, batch_id: str) -> bool:
+    """Add one aggregated batch; return False when a batch of that id was added before."""
+    if not batch_id.replace("-", "").replace("_", "").isalnum():
+        raise ValueError(f"batch ids are letters, digits, '-' and '_': {batch_id!r}")
+    if batch_id in merged_batches(batch.sparkSession, table_path):
+        return False
+    batch.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{table_path}/batches/{batch_id}")
+    return True
 
 
-def _touched_rows(stored: DataFrame, touched: list[tuple], partition_cols: list[str]) -> DataFrame:
-    """Stored rows of the touched partitions only.
+def read_merged(spark: SparkSession, table_path: str, schema: str, keys: list[str], mins=(), maxs=()) -> DataFrame:
+    """One row per key over all batches; columns other than ``keys``, ``mins`` and ``maxs`` are sums.
 
-    Each column's values prune folders; a semi-join with the touched
-    combinations (at most the partitions one batch spans) keeps exact cells.
-    """
-    cond = None
-    for i, c in enumerate(partition_cols):
-        part = F.col(c).isin(sorted({t[i] for t in touched}))
-        cond = part if cond is None else cond & part
-    pruned = stored.where(cond)
-    if len(partition_cols) == 1:
-        return pruned
-    spark = stored.sparkSession
-    cells = spark.createDataFrame(touched, stored.select(*partition_cols).schema)
-    return pruned.join(F.broadcast(cells), partition_cols, "left_semi")
-
-
-def merge_aggregates(batch: DataFrame, table_path: str, batch_id: str, keys: list[str], partition_col,
-                     sums: list[str] = (), mins: list[str] = (), maxs: list[str] = ()) -> bool:
-    """Merge one aggregated batch; return False when the batch was already merged.
-
-    ``batch`` holds ``keys`` (including the partition columns) and the value
-    columns, at most one row per key. ``partition_col`` is one column name or
-    a list of them.
+    A table without batches has no rows.
     """
-    partition_cols = [partition_col] if isinstance(partition_col, str) else list(partition_col)
-    spark = batch.sparkSession
-    batch_id = _safe_id(batch_id)
-    state = _batch_state(spark, table_path, batch_id)
-    if state == "merged":
-        return False
-    staging = f"{table_path.rstrip('/')}/_staging/{batch_id}"
-    if state is None:
-        cols = [*keys, *sums, *mins, *maxs]
-        incoming = batch.select(*cols)
-        # Touched partitions: bounded by the partitions one batch spans.
-        touched = [tuple(r) for r in incoming.select(*partition_cols).distinct().collect()]
-        stored = _read_table(spark, table_path, incoming)
-        combined = incoming
-        if stored is not None and touched:
-            combined = _touched_rows(stored, touched, partition_cols).unionByName(incoming)
-        # Hash-partitioned by the partition columns, the aggregation needs no
-        # further shuffle and each partition of the table is written by one task.
-        merged = combined.repartition(*partition_cols).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums], *[F.min(c).alias(c) for c in mins],
-                                              *[F.max(c).alias(c) for c in maxs]).select(*cols)
-        merged.write.mode("overwrite").partitionBy(*partition_cols).parquet(staging)
-        _record(spark, table_path, batch_id, "staged")
-    try:
-        staged = spark.read.parquet(staging)
-    except AnalysisException:
-        staged = None
-    if staged is not None:
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_cols).parquet(table_path))
-    _record(spark, table_path, batch_id, "merged")
-    return True
+    version = _version(spark, table_path)
+    paths = [f"{table_path}/batches/{b}" for b in sorted(set(_complete(spark, f"{table_path}/batches")) - _held(spark, version))]
+    paths += [f"{version}/rows"] if version else []
+    rows = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    how = {**dict.fromkeys(mins, F.min), **dict.fromkeys(maxs, F.max)}
+    return rows.groupBy(*keys).agg(*(how.get(c, F.sum)(c).alias(c) for c in rows.columns if c not in keys))
+
+
+def compact(spark: SparkSession, table_path: str, schema: str, keys: list[str], mins=(), maxs=()) -> None:
+    """Write the total of all batches as the table's next version, in order of its keys."""
+    held, last = merged_batches(spark, table_path), _version(spark, table_path)
+    version = f"{table_path}/versions/{int(last.split('/')[-1]) + 1 if last else 0:09d}"
+    rows = read_merged(spark, table_path, schema, keys, mins, maxs)
+    rows.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode("overwrite").parquet(f"{version}/rows")
+    # The list comes last: a version without it doesn't count.
+    spark.createDataFrame([(b,) for b in sorted(held)], "batch_id string").write.mode("overwrite").parquet(f"{version}/batches")

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from cartcast.operators import windows
+from cartcast.operators import profile, windows
 from cartcast.plans import features
 from cartcast.sources import tables
 
@@ -37,3 +37,13 @@ def test_feature_plan_reads_the_daily_table_not_the_log(spark, sf0001):
     assert any("cartcast-daily-pair-counts" in f for f in files)
     # The only nested-loop joins pair rows with the broadcast cut-off table.
     assert "CartesianProduct" not in _plan(df)
+
+
+def test_distinct_counts_do_not_copy_the_log(spark, sf0001):
+    log = tables.actions(spark, sf0001)
+    assert "Expand" not in _plan(profile.table_profile({"log": log})) + _plan(profile.daily_action_counts(log))
+
+
+def test_many_cutoffs_are_matched_without_a_join(spark, sf0001):
+    counts = windows.log_window_counts(tables.actions(spark, sf0001), [dt.date(2016, 3, 26), dt.date(2016, 3, 21)])
+    assert "Join" not in _plan(counts)

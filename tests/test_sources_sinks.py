@@ -167,6 +167,15 @@ def test_feature_store_reuses_matching_settings(spark, tmp_path):
     assert spark.read.parquet(path).count() == 5
 
 
+def test_feature_store_follows_late_rows(spark, tmp_path):
+    a, u, p, r, _ = frames(spark)
+    log, path, c = str(tmp_path / "log"), str(tmp_path / "features"), dt.date(2016, 3, 31)
+    a.where("user_id != 2").write.parquet(log)
+    before = store.materialize_features(spark.read.parquet(log), u, p, r, [c], path).count()
+    a.where("user_id = 2").write.mode("append").parquet(log)
+    assert store.materialize_features(spark.read.parquet(log), u, p, r, [c], path).count() == 5 > before
+
+
 def test_monthly_files_read_as_one_log(spark, tmp_path):
     # Made-up monthly exports, one row straddling the range end.
     (tmp_path / "m2.csv").write_text("user_id,sku_id,time,model_id,type,cate,brand\n"

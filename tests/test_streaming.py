@@ -1,7 +1,6 @@
 """Merges and streams: order independence, idempotence and restarts."""
 
-import datetime as dt
-
+import pytest
 from pyspark.sql import functions as F
 
 from cartcast.operators.windows import daily_pair_counts
@@ -25,47 +24,32 @@ def test_merge_is_order_independent_and_idempotent(spark, sf0001, tmp_path):
     assert not aggregates.merge_daily_pair_counts(dealt.where(F.col("b") == 1).drop("b"), t1, "b1")
     assert _same(aggregates.read_daily_pair_counts(spark, t1), expected)
     assert _same(aggregates.read_daily_pair_counts(spark, t2), expected)
-    states = {(r.batch_id, r.state) for r in merge.ledger(spark, t1).collect()}
-    assert ("b1", "merged") in states
+    merge.compact(spark, t1, **aggregates.PAIR_TABLE)
+    assert merge.merged_batches(spark, t1) == {"b0", "b1", "b2"}
+    assert not aggregates.merge_daily_pair_counts(log, t1, "b1")
+    assert _same(aggregates.read_daily_pair_counts(spark, t1), expected)
 
 
-def test_staged_batch_is_finished_on_rerun(spark, sf0001, tmp_path):
+def test_stopped_batch_counts_once_after_its_rerun(spark, sf0001, tmp_path):
     log = tables.actions(spark, sf0001)
-    table = str(tmp_path / "t")
-    half = log.where(F.col("time") < F.lit(dt.date(2016, 3, 1)).cast("timestamp_ntz"))
-    rest = log.exceptAll(half)
-    aggregates.merge_daily_pair_counts(half, table, "first")
-    # Simulate a stop after staging: the ledger says staged, the live table lacks the batch.
-    merge_first = merge._record
-    calls = []
-
-    def stop_after_staging(spark_, path, batch_id, state):
-        merge_first(spark_, path, batch_id, state)
-        calls.append(state)
-        if state == "staged":
-            raise RuntimeError("stopped")
+    parts = [log.where(F.pmod(F.xxhash64(*log.columns), F.lit(3)) == b) for b in range(3)]
+    table = tmp_path / "t"
+    aggregates.merge_daily_pair_counts(parts[0], str(table), "a")
+    aggregates.merge_daily_pair_counts(parts[1], str(table), "b")
+    # As if the second batch had stopped before its write ended.
+    (table / "batches" / "b" / "_SUCCESS").unlink()
+    aggregates.merge_daily_pair_counts(parts[2], str(table), "c")
+    assert _same(aggregates.read_daily_pair_counts(spark, str(table)), daily_pair_counts(parts[0].unionAll(parts[2])))
+    assert aggregates.merge_daily_pair_counts(parts[1], str(table), "b")
+    assert _same(aggregates.read_daily_pair_counts(spark, str(table)), daily_pair_counts(log))
 
-    merge._record = stop_after_staging
-    try:
-        aggregates.merge_daily_pair_counts(rest, table, "second")
-    except RuntimeError:
-        pass
-    finally:
-        merge._record = merge_first
-    assert calls == ["staged"]
-    aggregates.merge_daily_pair_counts(rest, table, "second")
-    assert _same(aggregates.read_daily_pair_counts(spark, table), daily_pair_counts(log))
 
-
-def _split_files(spark, sf0001, folder, parts=4):
-    log = tables.actions(spark, sf0001)
-    dealt = log.withColumn("b", F.pmod(F.xxhash64(*log.columns), F.lit(parts)))
-    for b in range(parts):
-        dealt.where(F.col("b") == b).drop("b").coalesce(1).write.parquet(f"{folder}/part{b}")
-    return log
+def test_tables_without_batches_are_empty(spark, tmp_path):
+    assert aggregates.read_user_totals(spark, str(tmp_path / "none")).count() == 0
 
 
-def test_stream_resumes_without_loss_or_repeats(spark, sf0001, tmp_path):
+def test_stream_resumes_without_loss_or_repeats(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(aggregates, "COMPACT_EVERY", 2)
     src = tmp_path / "src"
     src.mkdir()
     log = tables.actions(spark, sf0001)
@@ -90,8 +74,10 @@ def test_stream_resumes_without_loss_or_repeats(spark, sf0001, tmp_path):
     assert _same(got, daily_pair_counts(log))
     again = aggregates.stream_daily_pair_counts(spark, str(src), table, cp)
     assert _same(again, daily_pair_counts(log))
+    with pytest.raises(ValueError, match="already holds batches"):
+        aggregates.stream_daily_pair_counts(spark, str(src), table, str(tmp_path / "new"))
     users = aggregates.stream_user_totals(spark, str(src), totals, tcp, max_files_per_trigger=1)
-    expected_users = aggregates.user_totals(log).drop("bucket")
+    expected_users = aggregates.user_totals(log)
     assert _same(users, expected_users.select(*users.columns))
     stored = stream_ingest.stream_action_ingest(spark, str(src), out, out + "_q", qcp)
     assert stored.count() == log.count()
