@@ -2,19 +2,23 @@
 
 A line counts as boilerplate by the number of distinct sites it stands on, and
 of distinct documents, so that a document copied to many sites isn't taken for
-boilerplate. HyperLogLog sketches estimate both for all lines at once; lines
-near the threshold are counted exactly.
+boilerplate. HyperLogLog sketches estimate the sites of all lines at once; only
+lines that may have enough are counted exactly. Documents are told apart by
+what else they say, whatever the length of the line in question.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartcast.llm.bottom_k import let
 from cartcast.session import materialize
 
-#: Registers of a sketch as a power of two, and the relative error within
-#: which an estimate is replaced by an exact count (four standard errors).
+#: Registers of a sketch as a power of two, and the relative error that an
+#: estimate may have (four standard errors).
 REGISTERS, MARGIN = 10, 0.14
 
 
@@ -27,29 +31,54 @@ def _hash(line: Column) -> Column:
     return F.xxhash64(F.btrim(line, F.lit(" \t\r\x0b\f")))
 
 
+def _with_rest(lines: Column) -> Column:
+    """Each distinct line's hash, with two phrases of the rest of the text.
+
+    They are the phrases with the smallest and the largest hash outside the
+    line; texts that say nothing else have 0 for both.
+    """
+    def ends(line: Column) -> Column:
+        phrases = F.transform(F.array_remove(F.split(line, r"[.!?,;。！？]+\s*"), ""), lambda phrase: F.xxhash64(F.btrim(phrase)))
+        return let(phrases, lambda found: F.struct(
+            _hash(line).alias("line"), F.array_min(found).alias("low"), F.array_max(found).alias("high")))
+
+    def outside(found: Column, end: str, best: Callable[[Column], Column]) -> Column:
+        ranked = F.transform(F.filter(found, lambda x: x[end].isNotNull()), lambda x: F.struct(x[end].alias("phrase"), x["line"].alias("line")))
+        return let(ranked, lambda all_: let(best(all_), lambda first: F.struct(
+            first.alias("first"), best(F.filter(all_, lambda x: x["line"] != first["line"])).alias("other"))))
+
+    def rest(best: Column, line: Column) -> Column:
+        return F.coalesce(F.when(best["first"]["line"] == line, best["other"]["phrase"]).otherwise(best["first"]["phrase"]), F.lit(0))
+
+    return let(F.array_distinct(F.transform(F.filter(lines, lambda line: _hash(line) != _hash(F.lit(""))), ends)), lambda found: let(
+        F.struct(outside(found, "low", F.array_min).alias("low"), outside(found, "high", F.array_max).alias("high")),
+        lambda best: F.transform(found, lambda x: F.struct(
+            x["line"].alias("line"), rest(best["low"], x["line"]).alias("low"), rest(best["high"], x["line"]).alias("high")))))
+
+
 def shared_lines(docs: DataFrame, min_sites: int, text_col: str = "text", site_col: str = "source") -> DataFrame:
     """Hashes of the lines on at least ``min_sites`` sites: ``line, sites``.
 
-    They must also stand in as many different documents; copies of a document,
-    also near ones, share their longest line and count as one.
+    They must also stand in as many different documents. Texts that share one
+    of two phrases outside the line are copies of one document, also through
+    other copies, so near copies count once although some phrases were edited.
     """
     lines = docs.where(F.col(site_col).isNotNull()).select(F.xxhash64(site_col).alias("site"), _lines(F.col(text_col)).alias("lines"))
-    longest = F.array_max(F.transform("lines", lambda line: F.struct(F.octet_length(line), F.xxhash64(line))))
-    longest = F.xxhash64(longest)
-    lines = lines.select("site", longest.alias("document"), F.explode(F.array_distinct(F.transform("lines", _hash))).alias("line"))
-    lines = lines.where(F.col("line") != _hash(F.lit("")))
-    spread = lines.groupBy("line").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("site", REGISTERS)).alias("sites"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("document", REGISTERS)).alias("documents"))
-    low, high = min_sites * (1 - MARGIN), min_sites * (1 + MARGIN)
-    spread = materialize(spread.where((F.col("sites") >= low) & (F.col("documents") >= low)), "lines")
-    sure = (F.col("sites") > high) & (F.col("documents") > high)
-    near = lines.join(spread.where(~sure).select("line"), "line", "left_semi")
-    # Distinct pairs first, so no task ever holds the sites of a line.
-    exact = near.select("line", "site").distinct().groupBy("line").agg(F.count("*").alias("sites")).join(
-        near.select("line", "document").distinct().groupBy("line").agg(F.count("*").alias("documents")), "line")
-    exact = exact.where((F.col("sites") >= min_sites) & (F.col("documents") >= min_sites))
-    return spread.where(sure).select("line", "sites").unionByName(exact.select("line", "sites"))
+    spread = lines.select("site", F.explode(F.array_distinct(F.transform("lines", _hash))).alias("line"))
+    spread = spread.where(F.col("line") != _hash(F.lit(""))).groupBy("line").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("site", REGISTERS)).alias("sites"))
+    spread = materialize(spread.where(F.col("sites") >= min_sites * (1 - MARGIN)).select("line"), "lines")
+    held = lines.select("site", F.inline(_with_rest(F.col("lines")))).join(spread, "line", "left_semi")
+    held = materialize(held.distinct(), "held-lines")
+
+    def distinct(*columns: str) -> DataFrame:
+        # Distinct rows first, so no task ever holds all rows of a line.
+        return held.select("line", *columns).distinct().groupBy("line").agg(F.count("*").alias("_".join(columns)))
+
+    # Documents are links between their two phrases: groups = phrases - links, unless links form rings.
+    counted = distinct("site").join(distinct("low"), "line").join(distinct("high"), "line").join(distinct("low", "high"), "line")
+    documents = F.col("low") + F.col("high") - F.col("low_high")
+    return counted.where((F.col("site") >= min_sites) & (documents >= min_sites)).select("line", F.col("site").alias("sites"))
 
 
 def remove_shared_lines(docs: DataFrame, min_sites: int, id_col: str = "doc_id", text_col: str = "text",
