@@ -20,6 +20,10 @@ from cartcast.session import materialize
 #: Registers of a sketch as a power of two, and the relative error that an
 #: estimate may have (four standard errors).
 REGISTERS, MARGIN = 10, 0.14
+#: Bytes up to which a line may repeat by chance, and the sites that are enough
+#: for long lines, which don't.
+SHORT, FEW_SITES = 20, 3
+BLANKS = " \t\r\x0b\f"
 
 
 def _lines(text: Column) -> Column:
@@ -28,7 +32,13 @@ def _lines(text: Column) -> Column:
 
 def _hash(line: Column) -> Column:
     """Equal for lines that differ in surrounding blanks only."""
-    return F.xxhash64(F.btrim(line, F.lit(" \t\r\x0b\f")))
+    return F.xxhash64(F.btrim(line, F.lit(BLANKS)))
+
+
+def _sites_needed(line: Column, min_sites: int) -> Column:
+    """``min_sites`` for short lines, fewer in proportion for longer ones."""
+    size = F.greatest(F.octet_length(F.btrim(line, F.lit(BLANKS))), F.lit(1))
+    return F.least(F.lit(min_sites), F.greatest(F.lit(FEW_SITES), F.ceil(F.lit(min_sites * SHORT) / size))).cast("int")
 
 
 def _with_rest(lines: Column) -> Column:
@@ -57,17 +67,21 @@ def _with_rest(lines: Column) -> Column:
 
 
 def shared_lines(docs: DataFrame, min_sites: int, text_col: str = "text", site_col: str = "source") -> DataFrame:
-    """Hashes of the lines on at least ``min_sites`` sites: ``line, sites``.
-
-    They must also stand in as many different documents. Texts that share one
-    of two phrases outside the line are copies of one document, also through
-    other copies, so near copies count once although some phrases were edited.
+    """Hashes of the lines that enough sites share: ``line, sites``.
+
+    Lines of up to ``SHORT`` bytes need ``min_sites`` sites. The number falls
+    with a line's length, down to ``FEW_SITES``, as long lines don't repeat by
+    chance. They must also stand in as many different documents. Texts that
+    share one of two phrases outside the line are copies of one document, also
+    through other copies, so near copies count once although some phrases were
+    edited.
     """
     lines = docs.where(F.col(site_col).isNotNull()).select(F.xxhash64(site_col).alias("site"), _lines(F.col(text_col)).alias("lines"))
-    spread = lines.select("site", F.explode(F.array_distinct(F.transform("lines", _hash))).alias("line"))
-    spread = spread.where(F.col("line") != _hash(F.lit(""))).groupBy("line").agg(
+    spread = lines.select("site", F.inline(F.array_distinct(F.transform("lines", lambda line: F.struct(
+        _hash(line).alias("line"), _sites_needed(line, min_sites).alias("needed"))))))
+    spread = spread.where(F.col("line") != _hash(F.lit(""))).groupBy("line", "needed").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", REGISTERS)).alias("sites"))
-    spread = materialize(spread.where(F.col("sites") >= min_sites * (1 - MARGIN)).select("line"), "lines")
+    spread = materialize(spread.where(F.col("sites") >= F.col("needed") * (1 - MARGIN)).select("line", "needed"), "lines")
     held = lines.select("site", F.inline(_with_rest(F.col("lines")))).join(spread, "line", "left_semi")
     held = materialize(held.distinct(), "held-lines")
 
@@ -76,9 +90,11 @@ def shared_lines(docs: DataFrame, min_sites: int, text_col: str = "text", site_c
         return held.select("line", *columns).distinct().groupBy("line").agg(F.count("*").alias("_".join(columns)))
 
     # Documents are links between their two phrases: groups = phrases - links, unless links form rings.
-    counted = distinct("site").join(distinct("low"), "line").join(distinct("high"), "line").join(distinct("low", "high"), "line")
+    counted = spread
+    for columns in (["site"], ["low"], ["high"], ["low", "high"]):
+        counted = counted.join(distinct(*columns), "line")
     documents = F.col("low") + F.col("high") - F.col("low_high")
-    return counted.where((F.col("site") >= min_sites) & (documents >= min_sites)).select("line", F.col("site").alias("sites"))
+    return counted.where((F.col("site") >= F.col("needed")) & (documents >= F.col("needed"))).select("line", F.col("site").alias("sites"))
 
 
 def remove_shared_lines(docs: DataFrame, min_sites: int, id_col: str = "doc_id", text_col: str = "text",

@@ -72,7 +72,7 @@ def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents without the lines that ten or more sources share."""
+    """All documents without shared lines: short ones of ten or more sources, long ones of three or more."""
     return remove_shared_lines(_table(spark, data_dir, "documents"), min_sites=10)
 
 
