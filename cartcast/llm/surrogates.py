@@ -83,7 +83,9 @@ def _surrogate(key: str, kind: Column, entity: Column, attempt: Column) -> Colum
             _number(key, kind, entity, attempt, k), lambda n: F.when(c.rlike("[0-9]"), _pick(_HEX if letters == _HEX else _DIGITS, n))
             .when(c.rlike(r"\p{L}"), _pick(letters, n)).otherwise(c))), "")
 
-    out = F.when(kind == "email", F.concat(spelled(F.substring_index(entity, "@", 1), _LETTERS), F.lit("@"), F.substring_index(entity, "@", -1)))
+    # A domain may have more short addresses than there are letters, so local parts grow.
+    local = F.concat(F.substring_index(entity, "@", 1), F.repeat(F.lit("a"), F.floor(attempt / 4).cast("int")))
+    out = F.when(kind == "email", F.concat(spelled(local, _LETTERS), F.lit("@"), F.substring_index(entity, "@", -1)))
     out = out.when(kind == "secret", spelled(entity, _HEX)).when(kind.isin("card", "phone"), spelled(entity, _DIGITS))
     out = out.when(kind == "address", F.array_join(F.transform(
         F.sequence(F.lit(0), F.lit(3)), lambda k: (F.pmod(_number(key, entity, attempt, k), F.lit(254)) + 1).cast("string")), "."))
