@@ -26,44 +26,104 @@ SYLLABLES = {
 }
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 NAME = rf"(?=[A-ZА-Я])(?<!\p{{L}})(?:{_GIVEN})(?!\p{{L}})"
+#: More given names, found where a family name follows. They get made-up names.
+OTHER_GIVEN = """
+Adam Adrian Agnès Alain Alan Alejandro Alexander Alexandra Alexandre Alfred Álvaro Amanda Amélie Ana Andrea Andreas Andrés Andrew Angela
+Anne Annette Anthony Antoine Antonio Arthur Barbara Beatriz Benjamin Bernard Bernd Birgit Brian Brigitte Camille Carla Caroline Catherine
+Cécile Charles Chloé Christian Christina Christine Christoph Christopher Claire Clara Claudia Claus Cristina Deborah Denis Diego Dieter
+Dominique Donald Dorothy Edward Eduardo Elizabeth Emily Enrique Éric Eric Eva Fabian Felix Fernando Florian Francisco François Françoise
+Frank Franz Frédéric Friedrich Gabriel Gabriele George Gérard Gisela Guillaume Günter Guy Hannah Heike Heinz Helen Helga Hélène Helmut
+Henri Henry Horst Hugo Ignacio Inés Irene Isabel Isabelle Jacques Jan Javier Jean Jennifer Jessica Joachim Johann Johannes Jonas Jorge
+José Joseph Joshua Juan Julie Julien Jürgen Karen Karin Karl Katharina Kathrin Kevin Klaus Kurt Lars Laurent Léa Lena Linda Lisa Louis
+Louise Lucas Lucía Luis Lukas Manfred Manon Manuel Manuela Marc Margaret Marie Marina Mario Marion Markus Marta Martin Martina Mary
+Mathieu Matthew Matthias Max Mercedes Michel Michelle Miguel Monika Monique Nancy Nathalie Nicolas Nicole Nina Olivia Olivier Pablo
+Pascal Patricia Patrick Paula Pedro Peter Petra Philippe Pilar Rafael Rainer Ralf Raquel Raúl Rebecca Renate Ricardo Richard Roberto
+Rosa Ruth Sabine Samuel Sandra Sara Sébastien Sergio Silvia Simon Sofía Stefan Steffen Stephanie Stéphane Stephen Steven Susan Susanne
+Sylvie Teresa Théo Thierry Timothy Tobias Ursula Uwe Valérie Véronique Vincent Walter Werner William Wolfgang Yves
+""".split()
+_WORD = r"\p{Lu}[\p{L}'’]*\p{L}(?:-\p{Lu}\p{L}+)*+"
+#: What a person's name follows: a title, the label of a field, or the close of a letter.
+_TITLE = r"(?:Mr|Mrs|Ms|Dr|Prof|Mme|Mlle|Sr|Sra|Srta)\.? |(?:Miss|Monsieur|Madame|Mademoiselle|Herr|Herrn|Frau|Señor|Señora|Don|Doña) |M\. "
+_FIELD = r"(?i:name|nom|prénom|nombre|apellidos?|author|auteur|autor|autorin|contact|contacto|kontakt): ?"
+_CLOSE = (r"(?i:regards|sincerely|yours|cordialement|bien à vous|salutations|grüßen|grüße|gruß|saludos|atentamente|un saludo)[,.]?\s{0,2}\n"
+          r"|(?i:best|cheers),\n{1,2}")
+#: One character is looked at first, as the long way back is slow.
+_BEFORE = (rf"(?:(?<= )(?<=(?<!\p{{L}})(?:{_TITLE}))|(?<=:|: )(?<=(?<!\p{{L}})(?:{_FIELD}))"
+           rf"|(?<=\n)(?<=(?<!\p{{L}})(?:{_CLOSE})))")
+_OTHER_NAME = rf"(?=\p{{Lu}})(?<![\p{{L}}-])(?:{'|'.join(OTHER_GIVEN)})(?:-\p{{Lu}}\p{{L}}+)? {_WORD}"
+_NAME_IN_CONTEXT = rf"(?=\p{{Lu}}){_BEFORE}(?!(?:{_TITLE})){_WORD}(?: {_WORD}){{0,3}}"
+#: Keys known by how they start, and values of fields for secrets.
+_KEY_START = r"sk-|[sr]k_(?:live|test)_|gh[pousr]_|github_pat_|glpat-|AKIA|ASIA|AIza|xox[abeprs]-|hf_|npm_|eyJ"
+_KEY = (rf"(?<![\w-])(?:{_KEY_START})[\w-]{{16,}}+(?:\.[\w-]++)*+"
+        r"|(?<=[:=\s\"'])(?=[^\s\"',;\d]*+\d)(?=[^\s\"',;]*[A-Za-z])"
+        r"(?<=(?i:key|token|secret|password|passwd|pwd)[\"']?\s{0,2}[:=]\s{0,2}[\"']?)[^\s\"',;]{8,}+")
+_HEX4 = r"[0-9A-Fa-f]{1,4}"
+_GROUPS = rf"(?:{_HEX4}(?::{_HEX4}){{0,6}})?"
 #: Kinds of entities and how they are written. A capitalised word after a given name is a family name.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)+(?<![.-])",
     "secret": r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{40}(?![0-9A-Fa-f])",
+    "key": _KEY,
+    "address6": rf"(?<![\w:.])(?:(?:{_HEX4}:){{7}}{_HEX4}|(?=[0-9A-Fa-f:]*\d){_GROUPS}::{_GROUPS})(?![\w:])",
     "card": r"(?<!\d)\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}(?!\d)",
     "phone": r"(?<![\d.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?![\d.]*\d)",
+    "phone abroad": r"(?<![\w.+])(?:\+|00(?=[1-9]))\d(?:[ ./-]?\(?\d\)?){6,13}+(?!\d)",
+    "phone in pairs": r"(?<![\d.])0[1-9](?<between>[ .-])\d\d(?:\k<between>\d\d){3}(?![\d.]*\d)",
+    "other card": r"(?<![\d+])\d(?:[ -]?\d){12,18}+(?!\d)",
     "address": r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\d.]*\d)",
+    "name in context": _NAME_IN_CONTEXT,
     "name": NAME + r"(?: \p{Lu}\p{L}+)?",
+    "other name": _OTHER_NAME,
 }
 ENTITY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
+#: Country codes of one and two digits; all others have three.
+_COUNTRY = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 _LETTERS, _DIGITS, _HEX = "abcdefghijklmnopqrstuvwxyz", "0123456789", "0123456789abcdef"
 
 
+def _digits(mention: Column) -> Column:
+    return F.regexp_replace(mention, r"\D", "")
+
+
 def _kind(mention: Column) -> Column:
-    """The kind of a mention found by ``ENTITY``; given names carry their row's name."""
+    """The kind of a mention found by ``ENTITY``; given names carry their row's name.
+
+    Null for long numbers whose check digit shows that they are no cards.
+    """
     given = F.lit(None)
     for row, names in GIVEN_NAMES.items():
         given = F.when(mention.isin(names), f"given-{row}").otherwise(given)
-    return (F.when(mention.contains("@"), "email").when(mention.rlike("^[0-9A-Fa-f]{40}$"), "secret")
+    return (F.when(mention.rlike(f"^(?:{PATTERNS['email']})$"), "email").when(mention.rlike("^[0-9A-Fa-f]{40}$"), "secret")
             .when(mention.rlike(r"^\d+\.\d+\.\d+\.\d+$"), "address")
-            .when(mention.rlike(r"^(\d[ -]?){16}$"), "card").when(mention.rlike(r"\d"), "phone")
+            .when(mention.rlike(r"^[0-9A-Fa-f:]*:[0-9A-Fa-f:]*$"), "address6")
+            .when(mention.rlike(r"^(\d[ -]?){16}$"), "card")
+            .when(mention.rlike(r"^(\d[ -]?){13,19}$") & ~mention.startswith("00"), F.when(F.call_function("luhn_check", _digits(mention)), "card"))
+            .when(mention.rlike(r"^[\d ()+./-]+$"), "phone").when(mention.rlike(rf"\d|^(?:{_KEY_START})"), "key")
             .otherwise(F.coalesce(given, F.when(mention.rlike(r"\p{IsCyrillic}"), "family-cyrillic").otherwise("family-latin"))))
 
 
 def _may_have_any(text: Column) -> Column:
     """A quick test that no text with an entity fails."""
-    return F.coalesce(text.contains("@") | text.rlike(r"\d\D{0,3}\d|[0-9A-Fa-f]{40}") | text.rlike(NAME), F.lit(False))
+    return F.coalesce(text.contains("@") | text.rlike(r"\d\D{0,3}\d|[0-9A-Fa-f]{40}|::") | text.rlike(
+        f"{NAME}|{_KEY}|{_NAME_IN_CONTEXT}|{_OTHER_NAME}"), F.lit(False))
 
 
 def _parts(mention: Column) -> Column:
     """A full name's given and family name, which are entities of their own."""
-    return F.when(mention.rlike(r"^\p{L}+ "), F.split(mention, " ")).otherwise(F.array(mention))
+    return F.when(mention.rlike(r"^[\p{L}'’-]+ "), F.split(mention, " ")).otherwise(F.array(mention))
 
 
 def _canonical(kind: Column, mention: Column) -> Column:
     """One spelling for all ways of writing an entity."""
-    digits = F.regexp_replace(mention, r"\D", "")
-    return F.when(kind == "phone", F.right(digits, F.lit(10))).when(kind == "card", digits).otherwise(F.lower(mention))
+    digits = _digits(mention)
+    abroad = F.regexp_replace(F.regexp_replace(digits, "^00", ""), _COUNTRY, "")
+    national = F.when(mention.rlike(r"^(\+|00)"), abroad).otherwise(F.right(digits, F.lit(10)))
+    halves = [F.array_remove(F.split(F.substring_index(F.lower(mention), "::", side), ":"), "") for side in (1, -1)]
+    zeros = F.array_repeat(F.lit("0"), F.lit(8) - F.size(halves[0]) - F.size(halves[1]))
+    groups = F.when(mention.contains("::"), F.concat(halves[0], zeros, halves[1])).otherwise(halves[0])
+    return (F.when(kind == "phone", F.regexp_replace(national, "^0+(?=.)", "")).when(kind == "card", digits)
+            .when(kind == "address6", F.array_join(F.transform(groups, lambda x: F.regexp_replace(x, "^0+(?=.)", "")), ":"))
+            .when(kind == "key", mention).otherwise(F.lower(mention)))
 
 
 def _number(key: str, *parts: Column) -> Column:
@@ -81,12 +141,14 @@ def _surrogate(key: str, kind: Column, entity: Column, attempt: Column) -> Colum
         # Each letter and digit is replaced by one of its kind; the rest stays.
         return F.array_join(F.transform(F.split(text, ""), lambda c, k: let(
             _number(key, kind, entity, attempt, k), lambda n: F.when(c.rlike("[0-9]"), _pick(_HEX if letters == _HEX else _DIGITS, n))
-            .when(c.rlike(r"\p{L}"), _pick(letters, n)).otherwise(c))), "")
+            .when(c.rlike(r"\p{Lu}"), F.upper(_pick(letters, n))).when(c.rlike(r"\p{L}"), _pick(letters, n)).otherwise(c))), "")
 
     # A domain may have more short addresses than there are letters, so local parts grow.
     local = F.concat(F.substring_index(entity, "@", 1), F.repeat(F.lit("a"), F.floor(attempt / 4).cast("int")))
     out = F.when(kind == "email", F.concat(spelled(local, _LETTERS), F.lit("@"), F.substring_index(entity, "@", -1)))
-    out = out.when(kind == "secret", spelled(entity, _HEX)).when(kind.isin("card", "phone"), spelled(entity, _DIGITS))
+    start = F.regexp_extract(entity, f"^(?:{_KEY_START})", 0)
+    out = out.when(kind == "key", F.concat(start, spelled(F.substr(entity, F.length(start) + 1), _LETTERS)))
+    out = out.when(kind.isin("secret", "address6"), spelled(entity, _HEX)).when(kind.isin("card", "phone"), spelled(entity, _DIGITS))
     out = out.when(kind == "address", F.array_join(F.transform(
         F.sequence(F.lit(0), F.lit(3)), lambda k: (F.pmod(_number(key, entity, attempt, k), F.lit(254)) + 1).cast("string")), "."))
     for row, names in GIVEN_NAMES.items():
@@ -126,7 +188,7 @@ def entity_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
 def _written_like(kind: Column, mention: Column, surrogate: Column) -> Column:
     """The surrogate in the format and case of the mention."""
-    digits = F.length(F.regexp_replace(mention, r"\D", ""))
+    digits = F.length(_digits(mention))
     # Digits are poured in from the right; a country code before them stays.
     poured = F.aggregate(
         F.split(mention, ""), F.struct(F.lit("").alias("text"), (F.length(surrogate) - digits).alias("at")),
@@ -134,7 +196,7 @@ def _written_like(kind: Column, mention: Column, surrogate: Column) -> Column:
             F.concat(done["text"], F.when(done["at"] < 0, c).otherwise(F.substr(surrogate, done["at"] + 1, F.lit(1)))).alias("text"),
             (done["at"] + 1).alias("at"))).otherwise(F.struct(F.concat(done["text"], c).alias("text"), done["at"].alias("at"))),
         lambda done: done["text"])
-    return (F.when(kind.isin("card", "phone"), poured).when(mention == F.lower(mention), surrogate)
+    return (F.when(kind.isin("card", "phone"), poured).when(kind == "key", surrogate).when(mention == F.lower(mention), surrogate)
             .when(mention == F.upper(mention), F.upper(surrogate))
             .when(kind.like("given%") | kind.like("family%"), F.initcap(surrogate)).otherwise(surrogate))
 
@@ -142,9 +204,13 @@ def _written_like(kind: Column, mention: Column, surrogate: Column) -> Column:
 def replace_entities(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Return every row's id, its ``text`` without personal data, and ``n_replaced``.
 
-    Found are e-mail addresses, phone and card numbers, network addresses,
-    40-digit hexadecimal secrets, the given names of ``GIVEN_NAMES`` and the
-    family names that follow them. A surrogate has the kind of its entity, a
+    Found are e-mail addresses, phone numbers (with a country code, of ten
+    digits or in pairs), card numbers of 16 digits or with a valid check digit,
+    network addresses, 40-digit hexadecimal secrets, keys with a known start,
+    values of fields for secrets, and people: the given names of ``GIVEN_NAMES``
+    with the family names that follow them, those of ``OTHER_GIVEN`` before a
+    family name, and any name after a title, a field's label or the close of a
+    letter. A surrogate has the kind of its entity, a
     name's also its script and gender, and takes each mention's format and
     case. Mail domains and country codes stay.
 
@@ -157,7 +223,7 @@ def replace_entities(docs: DataFrame, key: str, id_col: str = "doc_id", text_col
     may_have = _may_have_any(F.col("text"))
     mentions = rows.where(may_have).select(F.xxhash64("text").alias("of"), found.alias("found"))
     mentions = mentions.select("of", F.explode(F.flatten(F.transform("found", _parts))).alias("mention")).distinct()
-    mentions = mentions.withColumn("kind", _kind(F.col("mention")))
+    mentions = mentions.withColumn("kind", _kind(F.col("mention"))).where("kind IS NOT NULL")
     mentions = materialize(mentions.withColumn("entity", _canonical(F.col("kind"), F.col("mention"))), "mentions")
     surrogates = entity_surrogates(mentions, key)
     written = mentions.join(surrogates, ["kind", "entity"]).select(
@@ -167,7 +233,7 @@ def replace_entities(docs: DataFrame, key: str, id_col: str = "doc_id", text_col
     joined = joined.select("id", "text", "new", found.alias("found"))
     changed = joined.select("id", F.array_join(F.zip_with(
         F.split("text", ENTITY, -1), "found", lambda piece, mention: F.when(mention.isNull(), piece).otherwise(F.concat(
-            piece, F.array_join(F.transform(_parts(mention), lambda part: F.try_element_at("new", part)), " ")))), ""
-    ).alias("text"), F.size("found").alias("n_replaced"))
+            piece, F.array_join(F.transform(_parts(mention), lambda part: F.coalesce(F.try_element_at("new", part), part)), " ")))), ""
+    ).alias("text"), F.size(F.filter("found", lambda mention: F.try_element_at("new", F.get(_parts(mention), F.lit(0))).isNotNull())).alias("n_replaced"))
     same = rows.where(~may_have).select("id", "text", F.lit(0).alias("n_replaced"))
     return changed.unionByName(same).withColumnRenamed("id", id_col)
