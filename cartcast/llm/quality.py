@@ -75,27 +75,33 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.strength(texts) - self.threshold + shift, -30, 30)))
 
 
-def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", id_col: str = "doc_id") -> QualityModel:
-    """Learn scores from rows labelled 1 (good) and 0 (bad).
-
-    At most ``SAMPLE`` rows of each class are used, those with the smallest
-    hash of their id, so reruns agree. Every bad document meets several good
-    ones, ``PAIRS`` pairs in all. Rows without a label are ignored, null texts
-    count as empty. The threshold is the quantile of the scores that puts the
-    same share of documents below it as is labelled bad.
+def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> QualityModel:
+    """Learn scores from the texts that ``labels`` calls good (1) or bad (0).
+
+    At most ``SAMPLE`` labels of each class are used, those with the smallest
+    hash of their id, so reruns agree. They are chosen from ``labels`` alone and
+    looked up in one scan of the texts, which never shuffles them. Every bad
+    document meets several good ones, ``PAIRS`` pairs in all. Other labels,
+    null ids and ids without a text row are ignored; null texts count as empty.
+    Of several rows with one id the smallest text counts. The threshold is the
+    quantile of the scores that puts the same share of documents below it as
+    is labelled bad.
 
     With one class only there is nothing to prefer: all weights are 0 and every
     text scores as just good enough.
     """
-    rows = labelled.where(F.col(label_col).isin(0, 1))
-    counts = {r[0]: r[1] for r in rows.groupBy(label_col).count().collect()}
-    samples = []
-    for label in (0, 1):
-        of_class = rows.where(F.col(label_col) == label)
-        chosen = of_class.select(text_col, F.xxhash64(id_col).alias("rank")).orderBy("rank", text_col).limit(SAMPLE)
-        found = chosen.select(F.col(text_col).alias("text")).mapInArrow(_featurize, "features binary").toArrow()
-        samples.append(np.array([np.frombuffer(x.as_py(), np.float64) for x in found["features"]]).reshape(-1, N_FEATURES))
-    bad, good = samples
+    marked = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where(
+        "id IS NOT NULL AND label IN (0, 1)").distinct()
+    counts = {r[0]: r[1] for r in marked.groupBy("label").count().collect()}
+    first = lambda label: marked.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(SAMPLE)
+    # At most two samples of ids are broadcast, whatever the number of labels.
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    found = texts.join(F.broadcast(first(0).unionByName(first(1))), "id").groupBy("label", "id").agg(F.min("text").alias("text"))
+    found = found.select("text", "label", F.xxhash64("id").alias("rank")).mapInArrow(
+        _featurize, "features binary, label int, rank bigint").toArrow().sort_by([("rank", "ascending"), ("features", "ascending")])
+    labelled = found["label"].to_numpy()
+    rows = np.array([np.frombuffer(x.as_py(), np.float64) for x in found["features"]]).reshape(-1, N_FEATURES)
+    bad, good = rows[labelled == 0], rows[labelled == 1]
     if not len(bad) or not len(good):
         return QualityModel(np.zeros(N_FEATURES), 0.0)
     random = np.random.default_rng(1)
@@ -117,7 +123,8 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "quality",
 
 def _featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in features(batch.column(0))], pa.binary())], ["features"])
+        found = pa.array([x.tobytes() for x in features(batch.column(0))], pa.binary())
+        yield pa.RecordBatch.from_arrays([found, *batch.columns[1:]], ["features", *batch.schema.names[1:]])
 
 
 def score(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -133,3 +140,18 @@ def score(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.probability(batch.column(1)))], ["id", "score"])
 
     return rows.mapInArrow(apply, f"id {rows.schema['id'].dataType.simpleString()}, score double").withColumnRenamed("id", id_col)
+
+
+def accepted(docs: DataFrame, model: QualityModel, least: float = 0.7, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``least``, with all their columns.
+
+    Rows are scored and kept where they are read, so no text is shuffled or
+    stored. Ids play no part, so they may be null or repeated.
+    """
+    at = docs.columns.index(text_col)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(model.probability(batch.column(at)) >= least))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -60,8 +60,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score for every document, learned from three quarters of the labels."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = _table(spark, data_dir, "labels").select("doc_id", "quality").where(~held_out)
-    scores = score(documents, fit(documents.join(labels, "doc_id")))
+    scores = score(documents, fit(documents, _table(spark, data_dir, "labels").where(~held_out)))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
