@@ -6,6 +6,8 @@ text, source, lang``) and, where named, ``labels`` or ``benchmark``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from cartcast.llm.decontaminate import contaminated
 from cartcast.llm.lm_scoring import cross_entropy_difference
 from cartcast.llm.minmax_dedup import near_duplicates
 from cartcast.llm.mixing import mix, target_sizes, word_count
+from cartcast.llm.pieces import decode, encode, read_model
 from cartcast.llm.quality import fit, score
 from cartcast.llm.sharding import shard
 from cartcast.llm.surrogates import replace_entities
@@ -86,3 +89,16 @@ def without_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a passage of a benchmark item, with that item."""
     return contaminated(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def piece_digests(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Number and hash of every document's piece ids, and the hash of the text they decode to.
+
+    The model is ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR``
+    names, unless another path is given.
+    """
+    model = read_model(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    pieces = encode(_table(spark, data_dir, "documents"), model).select("doc_id", "ids")
+    return decode(pieces, model).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
