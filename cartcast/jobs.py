@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 import hashlib
 
-from cartcast.operators import dimensions, evaluation, feature_quality, labels, profile, ranking, ratios, reviews as review_ops, sampling, windows
+from cartcast.operators import (associations, clusters, dimensions, evaluation, feature_quality, interest, labels, principal, profile, ranking,
+                                ratios, reviews as review_ops, sampling, sessions, windows)
 from cartcast.operators import model as model_ops
 from cartcast.plans import backtest as backtests, counts, features, store, training
 from cartcast.session import materialize, work_dir
@@ -485,3 +486,66 @@ def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def multi_cutoff_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unlabelled target-category features at the three backtest cut-offs, as the model scores them."""
     return features.feature_table(*_inputs(spark, data_dir), BACKTEST_CUTOFFS, S, labelled=False, target_only=True)
+
+
+# ---- behaviour of users and items ----------------------------------------------------------
+
+def _baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(associations.baskets(tables.actions(spark, data_dir), S.history_start, PREDICTION_CUTOFF), "baskets")
+
+
+def item_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules between items that the same users order, as a further source of recommendations."""
+    return associations.association_rules(_baskets(spark, data_dir)).drop("attracts")
+
+
+def association_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each past buyer the catalogue item that their orders suggest most, also written as a submission."""
+    picks = materialize(associations.associated_picks(_baskets(spark, data_dir), tables.products(spark, data_dir)), "associated-picks")
+    sinks.write_submission(picks, output_dir(spark, data_dir, "association_submissions"))
+    return picks
+
+
+def item_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of items that chains of common buyers join."""
+    return associations.item_communities(_baskets(spark, data_dir))
+
+
+def user_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users grouped by how often they view, order, follow and so on."""
+    return clusters.user_clusters(tables.actions(spark, data_dir), S.history_start, PREDICTION_CUTOFF)
+
+
+def noisy_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's sessions, and whether the account looks like a crawler."""
+    return sessions.noisy_users(tables.actions(spark, data_dir))
+
+
+def interest_decay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance of an order by type and age of the actions before it."""
+    return interest.interest_decay(tables.actions(spark, data_dir), TRAINING_CUTOFFS, S.longest_window, S.horizon_days)
+
+
+def time_weighted_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A backtest of picks by type and age of past actions alone, which a trained model must beat."""
+    training.check_no_overlap(max(TRAINING_CUTOFFS), BACKTEST_CUTOFFS, S)
+    actions = tables.actions(spark, data_dir)
+    scores = interest.time_weighted_scores(actions, interest_decay(spark, data_dir), BACKTEST_CUTOFFS, S.target_cate, S.longest_window)
+    return backtests.rolling_backtest(scores, actions, tables.products(spark, data_dir), BACKTEST_CUTOFFS, S,
+                                      output_dir(spark, data_dir, "time_weighted_predictions"))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the final model's training rows is from that of the rows it scores."""
+    stacked = training.stacked_training_set(_inp(spark, data_dir), D(2016, 4, 10), 8, S)
+    return feature_quality.feature_drift(stacked, scoring_features(spark, data_dir), features.feature_names(S.windows))
+
+
+def feature_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The principal components of the features; each candidate's coordinates on them are stored."""
+    names = features.feature_names(S.windows)
+    rows = materialize(features.training_features(*_inputs(spark, data_dir), D(2016, 3, 26), S), "features")
+    found = principal.feature_components(rows, names)
+    keep = ["user_id", "sku_id", "cate", "brand", "label"]
+    principal.component_coordinates(rows, found, names, keep).write.mode("overwrite").parquet(output_dir(spark, data_dir, "component_coordinates"))
+    return found
