@@ -189,13 +189,13 @@ def score_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     picks = ranking.recommendations(_scores_at(spark, data_dir, PREDICTION_CUTOFF), S.threshold)
-    _, written = sinks.write_submission(picks, output_dir(spark, data_dir, "submissions"), single_file=True)
+    _, written = sinks.write_submission(picks, output_dir(spark, data_dir, "submissions"))
     return written
 
 
 def recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     picks = _single(ranking.recommendations(_scores_at(spark, data_dir, PREDICTION_CUTOFF), S.threshold))
-    sinks.write_submission(picks, output_dir(spark, data_dir, "submissions"), single_file=True)
+    sinks.write_submission(picks, output_dir(spark, data_dir, "submissions"))
     return picks
 
 
@@ -234,7 +234,7 @@ def candidate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtests.backtest(tables.scores(spark, data_dir), tables.actions(spark, data_dir),
                               tables.products(spark, data_dir), [D(2016, 3, 31)], S,
-                              output_dir(spark, data_dir, "predictions"))
+                              output_dir(spark, data_dir, "backtest_predictions"))
 
 
 def backtest_odd_half(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,7 +255,7 @@ def backtest_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtests.rolling_backtest(tables.scores(spark, data_dir), tables.actions(spark, data_dir),
                                       tables.products(spark, data_dir), BACKTEST_CUTOFFS, S,
-                                      output_dir(spark, data_dir, "predictions"))
+                                      output_dir(spark, data_dir, "rolling_predictions"))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -322,7 +322,10 @@ def scan_action_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan.scan_action_range(tables.actions(spark, data_dir), dt.datetime(2016, 3, 16), dt.datetime(2016, 3, 31))
 
 
-def ingest_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_user_profiles(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
+    """User profiles with null markers turned into nulls, from the table or from a GBK-encoded CSV file."""
+    if csv_path:
+        return raw_lines.import_users(raw_lines.csv_file_lines(spark, csv_path), output_dir(spark, data_dir, "rejected_profile_lines"))
     return ingest.normalise_users(tables.users(spark, data_dir))
 
 
@@ -430,14 +433,14 @@ def rolling_backtest_model(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = _inp(spark, data_dir)
     fitted = training.fit(inp, D(2016, 3, 26), 8, S, _store(spark, data_dir))
     return training.rolling_backtest_model(fitted, inp, BACKTEST_CUTOFFS, S,
-                                           output_dir(spark, data_dir, "model_predictions"))
+                                           output_dir(spark, data_dir, "rolling_model_predictions"))
 
 
 def model_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = _inp(spark, data_dir)
     fitted = training.fit(inp, D(2016, 4, 10), 8, S, _store(spark, data_dir))
-    picks = training.model_recommendations(fitted, inp, PREDICTION_CUTOFF, S)
-    sinks.write_submission(picks, output_dir(spark, data_dir, "submissions"), single_file=True)
+    picks = materialize(training.model_recommendations(fitted, inp, PREDICTION_CUTOFF, S), "picks")
+    sinks.write_submission(picks, output_dir(spark, data_dir, "submissions"))
     return picks
 
 
@@ -450,11 +453,11 @@ def forecast_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     features_store = _store(spark, data_dir)
     first = training.fit(inp, D(2016, 3, 26), 8, S, features_store)
     report = training.rolling_backtest_model(first, inp, BACKTEST_CUTOFFS, S,
-                                             output_dir(spark, data_dir, "model_predictions"))
+                                             output_dir(spark, data_dir, "forecast_predictions"))
     report.write.mode("overwrite").parquet(output_dir(spark, data_dir, "backtest_report"))
     second = training.fit(inp, D(2016, 4, 10), 8, S, features_store)
-    picks = training.model_recommendations(second, inp, PREDICTION_CUTOFF, S)
-    _, written = sinks.write_submission(picks, output_dir(spark, data_dir, "submissions"), single_file=True)
+    picks = materialize(training.model_recommendations(second, inp, PREDICTION_CUTOFF, S), "picks")
+    sinks.write_submission(picks, output_dir(spark, data_dir, "submissions"))
     return picks
 
 

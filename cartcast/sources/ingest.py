@@ -133,9 +133,10 @@ def read_users_csv(spark: SparkSession, path: str, encoding: str = "GBK") -> Dat
 
 
 def normalise_users(users: DataFrame) -> DataFrame:
-    """Fixed user schema; empty, blank and ``NULL`` age text become null."""
+    """Fixed user schema; empty, blank (of any white space) and ``NULL`` age text become null."""
     typed = users.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in USER_SCHEMA.fields])
-    return typed.withColumn("age", null_marker_to_null(F.col("age")))
+    blank = F.col("age").rlike(r"^[\s\p{Z}]*\z")
+    return typed.withColumn("age", F.when(~blank, null_marker_to_null(F.col("age"))))
 
 
 # ---- catalogue -------------------------------------------------------------------

@@ -37,12 +37,12 @@ def _value(text: Column, kind: T.DataType) -> Column:
     if isinstance(kind, T.StringType):
         return recode(text, GBK_AGE_BANDS)
     if isinstance(kind, T.DoubleType):
-        return F.when(text.rlike(r"^[0-9]+(\.[0-9]+)?$"), text).try_cast(kind)
+        return F.when(text.rlike(r"^[0-9]+(\.[0-9]+)?\z"), text).try_cast(kind)
     if isinstance(kind, T.DateType):
-        return F.when(text.rlike(f"^{DAY}$"), text).try_cast(kind)
+        return F.when(text.rlike(rf"^{DAY}\z"), text).try_cast(kind)
     if isinstance(kind, T.TimestampNTZType):
-        return F.when(text.rlike(f"^{DAY} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$"), text).try_cast(kind)
-    return F.regexp_extract(text, r"^(-?[0-9]+)(\.0+)?$", 1).try_cast(kind)
+        return F.when(text.rlike(rf"^{DAY} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}\z"), text).try_cast(kind)
+    return F.regexp_extract(text, r"^(-?[0-9]+)(\.0+)?\z", 1).try_cast(kind)
 
 
 def read_fields(lines: DataFrame, schema: T.StructType, checks: list[tuple[Column, str]]) -> DataFrame:

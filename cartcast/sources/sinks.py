@@ -36,12 +36,22 @@ PREDICTION_COLUMNS = ["cutoff", "user_id", "sku_id", "score", "decision"]
 def store_predictions(picks: DataFrame, path: str, cutoffs) -> DataFrame:
     """Store each cut-off's per-user pick and decision; return the stored rows of ``cutoffs``.
 
-    ``picks`` may have no rows for some or all of the cut-offs.
+    ``picks`` may have no rows for some or all of the cut-offs. A row without a
+    user marks every stored cut-off, so that one without picks also replaces
+    what an earlier run stored for it; readers leave these rows out.
     """
-    rows = picks.select(*PREDICTION_COLUMNS)
-    write_by_cutoff(rows, path)
-    stored = picks.sparkSession.read.schema(rows.schema).parquet(path)
-    return stored.where(F.col("cutoff").isin([to_date(c) for c in cutoffs])).select(*PREDICTION_COLUMNS)
+    dates = sorted({to_date(c) for c in cutoffs})
+    rows = picks.select(*PREDICTION_COLUMNS).where(F.col("cutoff").isin(dates))
+    marks = picks.sparkSession.createDataFrame([(c,) for c in dates], "cutoff date")
+    write_by_cutoff(rows.unionByName(marks, allowMissingColumns=True), path)
+    return read_predictions(picks.sparkSession, path, dates)
+
+
+def read_predictions(spark: SparkSession, path: str, cutoffs) -> DataFrame:
+    """The stored picks and decisions of some cut-offs."""
+    stored = spark.read.schema("cutoff date, user_id bigint, sku_id bigint, score double, decision int").parquet(path)
+    wanted = F.col("cutoff").isin([to_date(c) for c in cutoffs]) & F.col("user_id").isNotNull()
+    return stored.where(wanted).select(*PREDICTION_COLUMNS)
 
 
 def _hadoop_fs(spark: SparkSession, path: str):

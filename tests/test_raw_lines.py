@@ -2,7 +2,8 @@
 
 import datetime as dt
 
-from cartcast.sources import raw_lines
+from cartcast import jobs
+from cartcast.sources import ingest, raw_lines
 
 # All rows in this file are made up, some of them broken on purpose.
 ACTIONS = """user_id,sku_id,time,model_id,type,cate,brand
@@ -63,3 +64,24 @@ def test_users_in_gbk(spark, tmp_path):
     rejected = spark.read.parquet(str(tmp_path / "rejected"))
     assert sorted(r.reason for r in rejected.collect()) == [
         "differs from another line of the same user_id"] * 2 + ["malformed age"] * 2 + ["sex outside 0-2"]
+
+
+def test_only_spaces_may_surround_a_field(spark, tmp_path):
+    # Made-up lines: a carriage return, another line end, a tab.
+    lines = spark.createDataFrame([("f", f"{field},1,1,1,8,5") for field in ("9 ", "9\r", "9\x85", "\t9")], "file string, line string")
+    assert [r.sku_id for r in raw_lines.import_products(lines, str(tmp_path / "rejected")).collect()] == [9]
+    reasons = spark.read.parquet(str(tmp_path / "rejected")).collect()
+    assert [r.reason for r in reasons] == ["malformed sku_id"] * 3
+
+
+def test_profiles_come_from_a_gbk_file_as_well(spark, tmp_path):
+    spark.conf.set("cartcast.work.dir", str(tmp_path / "work"))
+    try:
+        (tmp_path / "user.csv").write_bytes(USERS.encode("gbk"))
+        found = jobs.ingest_user_profiles(spark, str(tmp_path), str(tmp_path / "user.csv"))
+        assert sorted((r.user_id, r.age) for r in found.collect()) == [(1, "26-35岁"), (2, "-1")]
+    finally:
+        spark.conf.unset("cartcast.work.dir")
+    ages = spark.createDataFrame([(k, age) for k, age in enumerate(["\t", " \u3000\n", "", " null", "-1", None])], "user_id long, age string")
+    rows = ages.selectExpr("*", "1 AS sex", "1 AS user_lv_cd", "DATE '2015-01-01' AS user_reg_tm")
+    assert [r.age for r in ingest.normalise_users(rows).orderBy("user_id").collect()] == [None] * 4 + ["-1", None]

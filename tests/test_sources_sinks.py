@@ -88,12 +88,11 @@ def test_store_predictions_replaces_only_written_cutoffs(spark, tmp_path):
     path = str(tmp_path / "pred")
     sinks.store_predictions(ranking.picks_with_decisions(s.unionByName(other)), path, CUTS)
     rewritten = ranking.picks_with_decisions(s.where("user_id <> 6"))
-    sinks.store_predictions(rewritten, path, CUTS)
-    stored = spark.read.parquet(path)
-    per = {r.cutoff: r["count"] for r in stored.groupBy("cutoff").count().collect()}
-    assert per == {dt.date(2016, 3, 31): 4, dt.date(2016, 4, 5): 5}
-    sinks.store_predictions(rewritten, path, CUTS)
-    assert spark.read.parquet(path).count() == 9
+    for _ in range(2):
+        sinks.store_predictions(rewritten, path, [dt.date(2016, 3, 31)])
+        stored = sinks.read_predictions(spark, path, CUTS)
+        per = {r.cutoff: r["count"] for r in stored.groupBy("cutoff").count().collect()}
+        assert per == {dt.date(2016, 3, 31): 4, dt.date(2016, 4, 5): 5}
 
 
 def test_submission_file(spark, tmp_path):
@@ -187,3 +186,14 @@ def test_monthly_files_read_as_one_log(spark, tmp_path):
                                  transform=lambda df: df.where(F.col("cate") == 8))
     assert "model_id" not in log.columns
     assert sorted((r.user_id, r.type) for r in log.collect()) == [(1, 1), (1, 1), (2, 6)]
+
+
+def test_a_cutoff_that_loses_its_picks_keeps_none(spark, tmp_path):
+    path, early, late = str(tmp_path / "picks"), dt.date(2016, 3, 31), dt.date(2016, 4, 5)
+    picks = spark.createDataFrame([(early, 1, 5, 0.5, 1), (late, 1, 6, 0.5, 1)], "cutoff date, user_id long, sku_id long, score double, decision int")
+    assert sinks.store_predictions(picks, path, [early, late]).count() == 2
+    only_late = picks.where(F.col("cutoff") == F.lit(late))
+    assert [r.sku_id for r in sinks.store_predictions(only_late, path, [early, late]).collect()] == [6]
+    # A cut-off that isn't asked for stays as it is.
+    assert sinks.store_predictions(picks.limit(0), path, [early]).count() == 0
+    assert [r.sku_id for r in sinks.read_predictions(spark, path, [early, late]).collect()] == [6]
