@@ -52,9 +52,10 @@ def user_clusters(actions: DataFrame, start, cutoff, clusters: int = 8) -> DataF
     in ``[start, cutoff)``. The distance is that to the mean of the cluster.
     Users with equal points share a cluster, so the rounds run on distinct
     points and their number of users; only sums per cluster reach the driver.
-    With fewer distinct points than ``clusters`` each is a cluster.
+    With fewer distinct points than ``clusters`` each is a cluster. Rows
+    without a user are left out.
     """
-    users = materialize(filter_time(actions, start, cutoff).groupBy("user_id").agg(
+    users = materialize(filter_time(actions.where("user_id IS NOT NULL"), start, cutoff).groupBy("user_id").agg(
         *(F.log1p(F.count_if(F.col("type") == k)).alias(x) for k, x in zip(ACTION_TYPES, AXES))), "user-points")
     points = materialize(users.groupBy(*AXES).agg(F.count("*").alias("users")), "points")
     centers = np.empty((0, len(AXES)))
