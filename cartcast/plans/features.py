@@ -31,6 +31,7 @@ from cartcast.operators.dimensions import product_attributes, user_features
 from cartcast.operators.labels import event_labels, label_value
 from cartcast.operators.ratios import conversion_ratios, event_totals_for_keys, materialized
 from cartcast.operators.reviews import REVIEW_COLUMNS, reviews_as_of
+from cartcast.operators.sampling import stratified_half_sample
 from cartcast.operators.windows import daily_pair_counts, window_column_names, window_counts
 from cartcast.session import materialize
 from cartcast.settings import ACTION_TYPES, DEFAULT_SETTINGS, KEYS, RATIO_TYPES, to_date
@@ -73,14 +74,15 @@ def daily_counts_for(actions: DataFrame, cutoffs, settings=DEFAULT_SETTINGS, lab
 
 def feature_table(actions: DataFrame, users: DataFrame, products: DataFrame, reviews: DataFrame,
                   cutoffs, settings=DEFAULT_SETTINGS, labelled: bool = True,
-                  target_only: bool = False, daily: DataFrame | None = None) -> DataFrame:
+                  target_only: bool = False, daily: DataFrame | None = None, half: int | None = None) -> DataFrame:
     """Feature rows for every cut-off in ``cutoffs``, keyed by ``cutoff`` and the four keys.
 
     ``daily`` is a stored daily per-pair count table (as kept by the upsert or
     streaming jobs); without it one is derived from ``actions``. Labels need
     the days up to the last cut-off plus the horizon. ``target_only`` keeps
     the target category's candidates; ratios and their medians still cover
-    every category and user.
+    every category and user. With ``half`` (0 or 1) only every second row of
+    each cut-off and label stays, chosen before the attributes are joined.
     """
     dates = sorted({to_date(c) for c in cutoffs})
     if daily is None:
@@ -95,6 +97,8 @@ def feature_table(actions: DataFrame, users: DataFrame, products: DataFrame, rev
         rows = rows.join(labels, ["cutoff", "user_id", "sku_id"], "left") \
             .withColumn("label", label_value(F.coalesce(F.col("orders"), F.lit(0)), settings.label_mode)) \
             .drop("orders")
+    if half is not None:
+        rows = stratified_half_sample(rows, half)
     # User and item totals come from one aggregation of the daily table,
     # written once and read back per entity kind.
     both = materialized(event_totals_for_keys(daily, ["user_id", "sku_id"], dates, settings.history_start))

@@ -2,8 +2,11 @@
 
 import datetime as dt
 
-from cartcast.operators import profile, windows
-from cartcast.plans import features
+from pyspark.sql import functions as F
+
+from cartcast import jobs
+from cartcast.operators import profile, sampling, windows
+from cartcast.plans import features, training
 from cartcast.sources import tables
 
 
@@ -47,3 +50,12 @@ def test_distinct_counts_do_not_copy_the_log(spark, sf0001):
 def test_many_cutoffs_are_matched_without_a_join(spark, sf0001):
     counts = windows.log_window_counts(tables.actions(spark, sf0001), [dt.date(2016, 3, 26), dt.date(2016, 3, 21)])
     assert "Join" not in _plan(counts)
+
+
+def test_stacked_rows_are_the_half_samples_of_each_cutoff(spark, sf0001):
+    inp = training.Inputs(*jobs._inputs(spark, sf0001))
+    stacked = training.stacked_training_set(inp, dt.date(2016, 3, 26), 2)
+    single = [sampling.stratified_half_sample(features.training_features(inp.actions, inp.users, inp.products, inp.reviews, c)).withColumn(
+        "cutoff", F.lit(c)).select(stacked.columns) for c in (dt.date(2016, 3, 26), dt.date(2016, 3, 21))]
+    rows = lambda table: sorted(map(str, table.collect()))
+    assert rows(stacked) == sorted(rows(single[0]) + rows(single[1])) and stacked.count() > 0
