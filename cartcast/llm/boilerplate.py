@@ -1,21 +1,18 @@
 """Remove lines that many sites share.
 
-A line counts as boilerplate by the number of distinct sites it stands on, and
-of distinct documents, so that a document copied to many sites isn't taken for
-boilerplate. HyperLogLog sketches estimate the sites of all lines at once; only
-lines that may have enough are counted exactly. Documents are told apart by
-what else they say, whatever the length of the line in question.
+A line counts as boilerplate by the number of distinct sites it stands on.
+HyperLogLog sketches estimate the sites of all lines at once; only lines that
+may have enough are counted exactly. A document copied to many sites isn't
+boilerplate, so only one document of each group of near-duplicates is counted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.llm.bottom_k import let
-from cartcast.session import materialize
+from cartcast.llm.minmax_dedup import near_duplicates
+from cartcast.session import discard, materialize
 
 #: Registers of a sketch as a power of two, and the relative error that an
 #: estimate may have (four standard errors).
@@ -23,6 +20,8 @@ REGISTERS, MARGIN = 10, 0.14
 #: Bytes up to which a line may repeat by chance, and the sites that are enough
 #: for long lines, which don't.
 SHORT, FEW_SITES = 20, 3
+#: Parts that the rows of a very common line are dealt into.
+SALTS = 16
 BLANKS = " \t\r\x0b\f"
 
 
@@ -41,60 +40,28 @@ def _sites_needed(line: Column, min_sites: int) -> Column:
     return F.least(F.lit(min_sites), F.greatest(F.lit(FEW_SITES), F.ceil(F.lit(min_sites * SHORT) / size))).cast("int")
 
 
-def _with_rest(lines: Column) -> Column:
-    """Each distinct line's hash, with two phrases of the rest of the text.
-
-    They are the phrases with the smallest and the largest hash outside the
-    line; texts that say nothing else have 0 for both.
-    """
-    def ends(line: Column) -> Column:
-        phrases = F.transform(F.array_remove(F.split(line, r"[.!?,;。！？]+\s*"), ""), lambda phrase: F.xxhash64(F.btrim(phrase)))
-        return let(phrases, lambda found: F.struct(
-            _hash(line).alias("line"), F.array_min(found).alias("low"), F.array_max(found).alias("high")))
-
-    def outside(found: Column, end: str, best: Callable[[Column], Column]) -> Column:
-        ranked = F.transform(F.filter(found, lambda x: x[end].isNotNull()), lambda x: F.struct(x[end].alias("phrase"), x["line"].alias("line")))
-        return let(ranked, lambda all_: let(best(all_), lambda first: F.struct(
-            first.alias("first"), best(F.filter(all_, lambda x: x["line"] != first["line"])).alias("other"))))
-
-    def rest(best: Column, line: Column) -> Column:
-        return F.coalesce(F.when(best["first"]["line"] == line, best["other"]["phrase"]).otherwise(best["first"]["phrase"]), F.lit(0))
-
-    return let(F.array_distinct(F.transform(F.filter(lines, lambda line: _hash(line) != _hash(F.lit(""))), ends)), lambda found: let(
-        F.struct(outside(found, "low", F.array_min).alias("low"), outside(found, "high", F.array_max).alias("high")),
-        lambda best: F.transform(found, lambda x: F.struct(
-            x["line"].alias("line"), rest(best["low"], x["line"]).alias("low"), rest(best["high"], x["line"]).alias("high")))))
-
-
-def shared_lines(docs: DataFrame, min_sites: int, text_col: str = "text", site_col: str = "source") -> DataFrame:
+def shared_lines(docs: DataFrame, min_sites: int, key_col: str, text_col: str = "text", site_col: str = "source") -> DataFrame:
     """Hashes of the lines that enough sites share: ``line, sites``.
 
     Lines of up to ``SHORT`` bytes need ``min_sites`` sites. The number falls
     with a line's length, down to ``FEW_SITES``, as long lines don't repeat by
-    chance. They must also stand in as many different documents. Texts that
-    share one of two phrases outside the line are copies of one document, also
-    through other copies, so near copies count once although some phrases were
-    edited.
+    chance. Texts that share 80% of their five-word shingles are copies of one
+    document, which counts at one site only. ``key_col`` tells rows apart.
     """
-    lines = docs.where(F.col(site_col).isNotNull()).select(F.xxhash64(site_col).alias("site"), _lines(F.col(text_col)).alias("lines"))
-    spread = lines.select("site", F.inline(F.array_distinct(F.transform("lines", lambda line: F.struct(
-        _hash(line).alias("line"), _sites_needed(line, min_sites).alias("needed"))))))
-    spread = spread.where(F.col("line") != _hash(F.lit(""))).groupBy("line", "needed").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("site", REGISTERS)).alias("sites"))
-    spread = materialize(spread.where(F.col("sites") >= F.col("needed") * (1 - MARGIN)).select("line", "needed"), "lines")
-    held = lines.select("site", F.inline(_with_rest(F.col("lines")))).join(spread, "line", "left_semi")
-    held = materialize(held.distinct(), "held-lines")
-
-    def distinct(*columns: str) -> DataFrame:
-        # Distinct rows first, so no task ever holds all rows of a line.
-        return held.select("line", *columns).distinct().groupBy("line").agg(F.count("*").alias("_".join(columns)))
-
-    # Documents are links between their two phrases: groups = phrases - links, unless links form rings.
-    counted = spread
-    for columns in (["site"], ["low"], ["high"], ["low", "high"]):
-        counted = counted.join(distinct(*columns), "line")
-    documents = F.col("low") + F.col("high") - F.col("low_high")
-    return counted.where((F.col("site") >= F.col("needed")) & (documents >= F.col("needed"))).select("line", F.col("site").alias("sites"))
+    placed = docs.where(F.col(site_col).isNotNull()).select(
+        F.col(key_col).alias("key"), F.xxhash64(site_col).alias("site"), F.col(text_col).alias("text"))
+    groups = near_duplicates(placed, width=5, percent=80, id_col="key")
+    lines = placed.select("key", "site", F.array_distinct(F.transform(_lines(F.col("text")), lambda line: F.struct(
+        _hash(line).alias("line"), _sites_needed(line, min_sites).alias("needed")))).alias("lines"))
+    counted = lines.join(groups.where("NOT kept").select("key"), "key", "left_anti").select("site", F.inline("lines"))
+    # Distinct rows first, so no task ever holds all rows of a line.
+    spread = materialize(counted.where(F.col("line") != _hash(F.lit(""))).distinct(), "line-sites")
+    likely = spread.groupBy("line", "needed").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", REGISTERS)).alias("about"))
+    likely = likely.where(F.col("about") >= F.col("needed") * (1 - MARGIN)).select("line")
+    exact = spread.join(likely, "line", "left_semi").groupBy("line", "needed").agg(F.count("*").alias("sites"))
+    found = materialize(exact.where("sites >= needed").select("line", "sites"), "shared-lines")
+    discard(spread)
+    return found
 
 
 def remove_shared_lines(docs: DataFrame, min_sites: int, id_col: str = "doc_id", text_col: str = "text",
@@ -103,16 +70,21 @@ def remove_shared_lines(docs: DataFrame, min_sites: int, id_col: str = "doc_id",
 
     See :func:`shared_lines` for what is removed. Blank lines never are. Texts
     without shared lines, empty ones and nulls come back unchanged; a text of
-    shared lines only becomes empty. Rows without a site are cleaned but don't
-    count. Null and repeated ids are ordinary rows. Other columns are not read.
+    shared lines only becomes empty. Shared lines stay where the pages that
+    hold them say so little else that they are near-duplicates. Rows without a
+    site are cleaned but don't count. Null and repeated ids are ordinary rows.
+    Other columns are not read.
     """
-    shared = materialize(shared_lines(docs, min_sites, text_col, site_col).select("line"), "shared-lines")
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    keyed = rows.select(F.xxhash64("text").alias("of"), F.explode(F.array_distinct(F.transform(_lines(F.col("text")), _hash))).alias("line"))
-    hits = keyed.join(shared, "line").groupBy("of").agg(F.collect_set("line").alias("shared"))
-    kept = F.filter("lines", lambda line: ~F.array_contains("shared", _hash(line)))
-    cleaned = rows.withColumn("of", F.xxhash64("text")).join(hits, "of", "left").select(
-        "id", "text", "shared", F.when(F.col("shared").isNotNull(), _lines(F.col("text"))).alias("lines")).select("id", "text", "shared", "lines", kept.alias("kept"))
+    rows = materialize(docs.select(
+        F.monotonically_increasing_id().alias("key"), F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+        F.col(site_col).alias("site")), "rows")
+    shared = shared_lines(rows, min_sites, "key", site_col="site").select(
+        "line", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    held = rows.select("key", F.pmod("key", F.lit(SALTS)).cast("int").alias("salt"), F.explode(
+        F.array_distinct(F.transform(_lines(F.col("text")), _hash))).alias("line"))
+    hits = held.join(shared, ["line", "salt"]).groupBy("key").agg(F.collect_set("line").alias("shared"))
+    cleaned = rows.join(hits, "key", "left").withColumn("lines", F.when(F.col("shared").isNotNull(), _lines(F.col("text"))))
+    cleaned = cleaned.withColumn("kept", F.filter("lines", lambda line: ~F.array_contains("shared", _hash(line))))
     return cleaned.select(
         F.col("id").alias(id_col), F.when(F.col("shared").isNull(), F.col("text")).otherwise(F.array_join("kept", "\n")).alias("text"),
         F.when(F.col("shared").isNull(), 0).otherwise(F.size("lines") - F.size("kept")).alias("n_removed"))
