@@ -65,7 +65,7 @@ def shared_lines(docs: DataFrame, min_sites: int, key_col: str, text_col: str =
 
 
 def remove_shared_lines(docs: DataFrame, min_sites: int, id_col: str = "doc_id", text_col: str = "text",
-                        site_col: str = "source") -> DataFrame:
+                        site_col: str = "source", key_col: str | None = None) -> DataFrame:
     """Every row's id, its ``text`` without shared lines, and ``n_removed``.
 
     See :func:`shared_lines` for what is removed. Blank lines never are. Texts
@@ -73,11 +73,12 @@ def remove_shared_lines(docs: DataFrame, min_sites: int, id_col: str = "doc_id",
     shared lines only becomes empty. Shared lines stay where the pages that
     hold them say so little else that they are near-duplicates. Rows without a
     site are cleaned but don't count. Null and repeated ids are ordinary rows.
-    Other columns are not read.
+    Other columns are not read. ``key_col`` may name a whole number that tells
+    rows apart; without it, rows are numbered and stored first.
     """
-    rows = materialize(docs.select(
-        F.monotonically_increasing_id().alias("key"), F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-        F.col(site_col).alias("site")), "rows")
+    key = F.col(key_col) if key_col else F.monotonically_increasing_id()
+    rows = docs.select(key.alias("key"), F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(site_col).alias("site"))
+    rows = rows if key_col else materialize(rows, "rows")
     shared = shared_lines(rows, min_sites, "key", site_col="site").select(
         "line", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
     held = rows.select("key", F.pmod("key", F.lit(SALTS)).cast("int").alias("salt"), F.explode(

@@ -17,6 +17,7 @@ from cartcast.llm.lm_scoring import cross_entropy_difference
 from cartcast.llm.minmax_dedup import near_duplicates
 from cartcast.llm.mixing import mix, target_sizes, word_count
 from cartcast.llm.pieces import decode, encode, read_model
+from cartcast.llm.places import with_row_keys
 from cartcast.llm.quality import fit, score
 from cartcast.llm.sharding import shard
 from cartcast.llm.surrogates import replace_entities
@@ -75,7 +76,8 @@ def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without shared lines: short ones of ten or more sources, long ones of three or more."""
-    return remove_shared_lines(_table(spark, data_dir, "documents"), min_sites=10)
+    rows, key = with_row_keys(_table(spark, data_dir, "documents"))
+    return remove_shared_lines(rows, min_sites=10, key_col=key)
 
 
 def without_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
