@@ -7,6 +7,7 @@ text, source, lang``) and, where named, ``labels`` or ``benchmark``.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -83,9 +84,11 @@ def without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with surrogates for personal data.
 
-    The secret comes from the setting ``cartcast.surrogate.key``.
+    The secret comes from the setting ``cartcast.surrogate.key``. Without it,
+    each run draws one that nobody learns, so its surrogates are its own.
     """
-    return replace_entities(_table(spark, data_dir, "documents"), spark.conf.get("cartcast.surrogate.key", "unset"))
+    key = spark.conf.get("cartcast.surrogate.key", None) or secrets.token_hex(32)
+    return replace_entities(_table(spark, data_dir, "documents"), key)
 
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:

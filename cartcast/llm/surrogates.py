@@ -6,6 +6,8 @@ however it is written, and no two entities share one.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,22 +27,31 @@ SYLLABLES = {
     "cyrillic": ["бар", "вел", "гор", "дан", "зим", "кол", "лин", "мор", "нес", "пол", "руд", "сал", "тор", "фед", "хол", "шел"],
 }
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
-NAME = rf"(?=[A-ZА-Я])(?<!\p{{L}})(?:{_GIVEN})(?!\p{{L}})"
-#: More given names, found where a family name follows. They get made-up names.
-OTHER_GIVEN = """
-Adam Adrian Agnès Alain Alan Alejandro Alexander Alexandra Alexandre Alfred Álvaro Amanda Amélie Ana Andrea Andreas Andrés Andrew Angela
-Anne Annette Anthony Antoine Antonio Arthur Barbara Beatriz Benjamin Bernard Bernd Birgit Brian Brigitte Camille Carla Caroline Catherine
-Cécile Charles Chloé Christian Christina Christine Christoph Christopher Claire Clara Claudia Claus Cristina Deborah Denis Diego Dieter
-Dominique Donald Dorothy Edward Eduardo Elizabeth Emily Enrique Éric Eric Eva Fabian Felix Fernando Florian Francisco François Françoise
-Frank Franz Frédéric Friedrich Gabriel Gabriele George Gérard Gisela Guillaume Günter Guy Hannah Heike Heinz Helen Helga Hélène Helmut
-Henri Henry Horst Hugo Ignacio Inés Irene Isabel Isabelle Jacques Jan Javier Jean Jennifer Jessica Joachim Johann Johannes Jonas Jorge
-José Joseph Joshua Juan Julie Julien Jürgen Karen Karin Karl Katharina Kathrin Kevin Klaus Kurt Lars Laurent Léa Lena Linda Lisa Louis
-Louise Lucas Lucía Luis Lukas Manfred Manon Manuel Manuela Marc Margaret Marie Marina Mario Marion Markus Marta Martin Martina Mary
-Mathieu Matthew Matthias Max Mercedes Michel Michelle Miguel Monika Monique Nancy Nathalie Nicolas Nicole Nina Olivia Olivier Pablo
-Pascal Patricia Patrick Paula Pedro Peter Petra Philippe Pilar Rafael Rainer Ralf Raquel Raúl Rebecca Renate Ricardo Richard Roberto
-Rosa Ruth Sabine Samuel Sandra Sara Sébastien Sergio Silvia Simon Sofía Stefan Steffen Stephanie Stéphane Stephen Steven Susan Susanne
-Sylvie Teresa Théo Thierry Timothy Tobias Ursula Uwe Valérie Véronique Vincent Walter Werner William Wolfgang Yves
-""".split()
+#: More given names, found where a family name follows, and by themselves once a text has named the person in full.
+OTHER_GIVEN = {
+    "latin-f": """
+Agnès Alexandra Amanda Amélie Ana Andrea Angela Anne Annette Barbara Beatriz Birgit Brigitte Camille Carla Caroline Catherine Cécile
+Chloé Christina Christine Claire Clara Claudia Cristina Deborah Dorothy Elizabeth Emily Eva Françoise Gabriele Gisela Hannah Heike Helen
+Helga Hélène Inés Irene Isabel Isabelle Jennifer Jessica Julie Karen Karin Katharina Kathrin Léa Lena Linda Lisa Louise Lucía Manon
+Manuela Margaret Marie Marina Marion Marta Martina Mary Mercedes Michelle Monika Monique Nancy Nathalie Nicole Nina Olivia Patricia
+Paula Petra Pilar Raquel Rebecca Renate Rosa Ruth Sabine Sandra Sara Silvia Sofía Stephanie Susan Susanne Sylvie Teresa Ursula Valérie
+Véronique""".split(),
+    "latin-m": """
+Adam Adrian Alain Alan Alejandro Alexander Alexandre Alfred Álvaro Andreas Andrés Andrew Anthony Antoine Antonio Arthur Benjamin Bernard
+Bernd Brian Charles Christian Christoph Christopher Claus Denis Diego Dieter Dominique Donald Edward Eduardo Enrique Éric Eric Fabian
+Felix Fernando Florian Francisco François Frank Franz Frédéric Friedrich Gabriel George Gérard Guillaume Günter Guy Heinz Helmut Henri
+Henry Horst Hugo Ignacio Jacques Jan Javier Jean Joachim Johann Johannes Jonas Jorge José Joseph Joshua Juan Julien Jürgen Karl Kevin
+Klaus Kurt Lars Laurent Louis Lucas Luis Lukas Manfred Manuel Marc Mario Markus Martin Mathieu Matthew Matthias Max Michel Miguel Nicolas
+Olivier Pablo Pascal Patrick Pedro Peter Philippe Rafael Rainer Ralf Raúl Ricardo Richard Roberto Samuel Sébastien Sergio Simon Stefan
+Steffen Stéphane Stephen Steven Théo Thierry Timothy Tobias Uwe Vincent Walter Werner William Wolfgang Yves""".split(),
+}
+#: All given names that have a gender, by script and gender.
+ALL_GIVEN = {row: names + OTHER_GIVEN.get(row, []) for row, names in GIVEN_NAMES.items()}
+#: What makes a given name a part of a place's name.
+_NOT_IN_PLACE = r"(?<!(?:San|Santa|Saint|Sankt|St\.|Port|Fort|Lake|Mount) )"
+_NO_PLACE_AFTER = (r"(?! (?:City|County|Bay|Beach|Island|Islands|River|Lake|Street|Avenue|Road|Airport|University|Square|Park)(?!\p{L})"
+                   r"|, (?:(?:North|South|West|New) \p{Lu}|[A-Z]{2}(?!\p{L})))")
+NAME = rf"(?=[A-ZА-Я])(?<!\p{{L}}){_NOT_IN_PLACE}(?:{_GIVEN})(?!\p{{L}}){_NO_PLACE_AFTER}"
 _WORD = r"\p{Lu}[\p{L}'’]*\p{L}(?:-\p{Lu}\p{L}+)*+"
 #: What a person's name follows: a title, the label of a field, or the close of a letter.
 _TITLE = r"(?:Mr|Mrs|Ms|Dr|Prof|Mme|Mlle|Sr|Sra|Srta)\.? |(?:Miss|Monsieur|Madame|Mademoiselle|Herr|Herrn|Frau|Señor|Señora|Don|Doña) |M\. "
@@ -50,7 +61,8 @@ _CLOSE = (r"(?i:regards|sincerely|yours|cordialement|bien à vous|salutations|gr
 #: One character is looked at first, as the long way back is slow.
 _BEFORE = (rf"(?:(?<= )(?<=(?<!\p{{L}})(?:{_TITLE}))|(?<=:|: )(?<=(?<!\p{{L}})(?:{_FIELD}))"
            rf"|(?<=\n)(?<=(?<!\p{{L}})(?:{_CLOSE})))")
-_OTHER_NAME = rf"(?=\p{{Lu}})(?<![\p{{L}}-])(?:{'|'.join(OTHER_GIVEN)})(?:-\p{{Lu}}\p{{L}}+)? {_WORD}"
+_OTHER_NAME = (rf"(?=\p{{Lu}})(?<![\p{{L}}-]){_NOT_IN_PLACE}(?:{'|'.join(name for names in OTHER_GIVEN.values() for name in names)})"
+               rf"(?:-\p{{Lu}}\p{{L}}+)?(?!\p{{L}}){_NO_PLACE_AFTER} {_WORD}")
 _NAME_IN_CONTEXT = rf"(?=\p{{Lu}}){_BEFORE}(?!(?:{_TITLE})){_WORD}(?: {_WORD}){{0,3}}"
 #: Keys known by how they start, and values of fields for secrets.
 _KEY_START = r"sk-|[sr]k_(?:live|test)_|gh[pousr]_|github_pat_|glpat-|AKIA|ASIA|AIza|xox[abeprs]-|hf_|npm_|eyJ"
@@ -76,6 +88,8 @@ PATTERNS = {
     "other name": _OTHER_NAME,
 }
 ENTITY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
+#: Entities, and all capitalised words, which may be a part of a person's name.
+ENTITY_OR_WORD = ENTITY + r"|(?<![\p{L}\d])\p{Lu}[\p{L}'’]*+(?!\d)"
 #: Country codes of one and two digits; all others have three.
 _COUNTRY = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 _LETTERS, _DIGITS, _HEX = "abcdefghijklmnopqrstuvwxyz", "0123456789", "0123456789abcdef"
@@ -91,7 +105,7 @@ def _kind(mention: Column) -> Column:
     Null for long numbers whose check digit shows that they are no cards.
     """
     given = F.lit(None)
-    for row, names in GIVEN_NAMES.items():
+    for row, names in ALL_GIVEN.items():
         given = F.when(mention.isin(names), f"given-{row}").otherwise(given)
     return (F.when(mention.rlike(f"^(?:{PATTERNS['email']})$"), "email").when(mention.rlike("^[0-9A-Fa-f]{40}$"), "secret")
             .when(mention.rlike(r"^\d+\.\d+\.\d+\.\d+$"), "address")
@@ -102,15 +116,9 @@ def _kind(mention: Column) -> Column:
             .otherwise(F.coalesce(given, F.when(mention.rlike(r"\p{IsCyrillic}"), "family-cyrillic").otherwise("family-latin"))))
 
 
-def _may_have_any(text: Column) -> Column:
-    """A quick test that no text with an entity fails."""
-    return F.coalesce(text.contains("@") | text.rlike(r"\d\D{0,3}\d|[0-9A-Fa-f]{40}|::") | text.rlike(
-        f"{NAME}|{_KEY}|{_NAME_IN_CONTEXT}|{_OTHER_NAME}"), F.lit(False))
-
-
 def _parts(mention: Column) -> Column:
-    """A full name's given and family name, which are entities of their own."""
-    return F.when(mention.rlike(r"^[\p{L}'’-]+ "), F.split(mention, " ")).otherwise(F.array(mention))
+    """A full name's given and family names, which are entities of their own, and what stands between them."""
+    return F.when(mention.rlike(r"^\p{Lu}[\p{L}'’]*(?:[ -]\p{Lu}[\p{L}'’]*)+$"), F.split(mention, "(?<=[ -])|(?=[ -])")).otherwise(F.array(mention))
 
 
 def _canonical(kind: Column, mention: Column) -> Column:
@@ -135,6 +143,17 @@ def _pick(values: str | list[str], number: Column) -> Column:
     return F.get(F.lit(list(values)), F.pmod(number, F.lit(len(values))).cast("int"))
 
 
+def _next_names(key: str, row: str) -> list[str]:
+    """For each given name of a row the one that replaces it.
+
+    Names stand in a circle whose order only holders of the key know, and each
+    gives way to the next, so no two get the same and none keeps its own.
+    """
+    names = [name.lower() for name in ALL_GIVEN[row]]
+    circle = sorted(names, key=lambda name: hashlib.sha256("\x1f".join([key, row, name]).encode()).digest())
+    return [circle[(circle.index(name) + 1) % len(circle)] for name in names]
+
+
 def _surrogate(key: str, kind: Column, entity: Column, attempt: Column) -> Column:
     """A made-up canonical value; another attempt gives another one."""
     def spelled(text: Column, letters: str) -> Column:
@@ -151,9 +170,9 @@ def _surrogate(key: str, kind: Column, entity: Column, attempt: Column) -> Colum
     out = out.when(kind.isin("secret", "address6"), spelled(entity, _HEX)).when(kind.isin("card", "phone"), spelled(entity, _DIGITS))
     out = out.when(kind == "address", F.array_join(F.transform(
         F.sequence(F.lit(0), F.lit(3)), lambda k: (F.pmod(_number(key, entity, attempt, k), F.lit(254)) + 1).cast("string")), "."))
-    for row, names in GIVEN_NAMES.items():
-        # Probing name by name ends with every name of a row in use once.
-        out = out.when(kind == f"given-{row}", F.lower(_pick(names, _number(key, entity) + attempt)))
+    for row, names in ALL_GIVEN.items():
+        at = F.array_position(F.lit([name.lower() for name in names]), entity)
+        out = out.when(kind == f"given-{row}", F.get(F.lit(_next_names(key, row)), (at - 1).cast("int")))
     for script, syllables in SYLLABLES.items():
         length = F.lit(3) + F.floor(attempt / 4).cast("int")
         out = out.when(kind == f"family-{script}", F.array_join(F.transform(
@@ -210,30 +229,44 @@ def replace_entities(docs: DataFrame, key: str, id_col: str = "doc_id", text_col
     values of fields for secrets, and people: the given names of ``GIVEN_NAMES``
     with the family names that follow them, those of ``OTHER_GIVEN`` before a
     family name, and any name after a title, a field's label or the close of a
-    letter. A surrogate has the kind of its entity, a
-    name's also its script and gender, and takes each mention's format and
-    case. Mail domains and country codes stay.
+    letter. Each part of a person's name is then replaced throughout that text,
+    unless the text also has it as a word in lower case. A surrogate has the
+    kind of its entity, a name's also its script and, for the given names
+    above, its gender, and takes each mention's format and case. Mail domains,
+    country codes and names of places stay.
 
     Texts without personal data, empty ones and nulls come back unchanged.
     Null and repeated ids are ordinary rows. Other columns are not read. The
-    same key gives the same surrogates for the same texts.
+    same key gives the same surrogates for the same texts; an empty one is
+    refused, as anyone could then tell who is who.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    found = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
-    may_have = _may_have_any(F.col("text"))
-    mentions = rows.where(may_have).select(F.xxhash64("text").alias("of"), found.alias("found"))
-    mentions = mentions.select("of", F.explode(F.flatten(F.transform("found", _parts))).alias("mention")).distinct()
-    mentions = mentions.withColumn("kind", _kind(F.col("mention"))).where("kind IS NOT NULL")
+    if not key:
+        raise ValueError("surrogates need a secret key")
+    rows = materialize(docs.select(
+        F.monotonically_increasing_id().alias("key"), F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+        F.array_distinct(F.regexp_extract_all(text_col, F.lit(ENTITY), F.lit(0))).alias("found")), "searched")
+    private = rows.where(F.size("found") > 0)
+    mentions = private.select("key", F.explode(F.array_distinct(F.flatten(F.transform("found", _parts)))).alias("mention"))
+    mentions = mentions.withColumn("kind", _kind(F.col("mention"))).where("kind IS NOT NULL AND mention NOT IN (' ', '-')")
     mentions = materialize(mentions.withColumn("entity", _canonical(F.col("kind"), F.col("mention"))), "mentions")
     surrogates = entity_surrogates(mentions, key)
     written = mentions.join(surrogates, ["kind", "entity"]).select(
-        "of", "mention", _written_like(F.col("kind"), F.col("mention"), F.col("surrogate")).alias("new"))
-    by_text = written.groupBy("of").agg(F.map_from_entries(F.collect_list(F.struct("mention", "new"))).alias("new"))
-    joined = rows.where(may_have).withColumn("of", F.xxhash64("text")).join(by_text, "of", "left")
-    joined = joined.select("id", "text", "new", found.alias("found"))
-    changed = joined.select("id", F.array_join(F.zip_with(
-        F.split("text", ENTITY, -1), "found", lambda piece, mention: F.when(mention.isNull(), piece).otherwise(F.concat(
-            piece, F.array_join(F.transform(_parts(mention), lambda part: F.coalesce(F.try_element_at("new", part), part)), " ")))), ""
-    ).alias("text"), F.size(F.filter("found", lambda mention: F.try_element_at("new", F.get(_parts(mention), F.lit(0))).isNotNull())).alias("n_replaced"))
-    same = rows.where(~may_have).select("id", "text", F.lit(0).alias("n_replaced"))
+        "key", "mention", _written_like(F.col("kind"), F.col("mention"), F.col("surrogate")).alias("new"))
+    by_row = written.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("mention", "new"))).alias("new"))
+    joined = private.join(by_row, "key", "left").select(
+        "id", "text", "new", "found", F.regexp_extract_all("text", F.lit(ENTITY_OR_WORD), F.lit(0)).alias("mentions"),
+        F.array_distinct(F.regexp_extract_all("text", F.lit(r"(?<!\p{L})\p{Ll}++"), F.lit(0))).alias("words"))
+
+    def replaced(mention: Column) -> Column:
+        """The mention with surrogates, null if it stays."""
+        parts = _parts(mention)
+        known = F.exists(parts, lambda part: F.try_element_at("new", part).isNotNull())
+        is_word = ~F.array_contains("found", mention) & F.array_contains("words", F.lower(mention))
+        return F.when(known & ~is_word, F.array_join(F.transform(parts, lambda part: F.coalesce(F.try_element_at("new", part), part)), ""))
+
+    changed = joined.select("id", "text", "mentions", F.transform("mentions", replaced).alias("news")).select("id", F.array_join(F.zip_with(
+        F.split("text", ENTITY_OR_WORD, -1), F.arrays_zip("mentions", "news"), lambda piece, mention: F.concat(
+            piece, F.coalesce(mention["news"], mention["mentions"], F.lit("")))), "").alias("text"),
+        F.size(F.filter("news", lambda new: new.isNotNull())).alias("n_replaced"))
+    same = rows.where("found IS NULL OR size(found) = 0").select("id", "text", F.lit(0).alias("n_replaced"))
     return changed.unionByName(same).withColumnRenamed("id", id_col)
