@@ -87,7 +87,8 @@ PATTERNS = {
     "name": NAME + r"(?: \p{Lu}\p{L}+)?",
     "other name": _OTHER_NAME,
 }
-ENTITY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
+#: Within a word only numbers and secrets can start, so most characters are passed over at once.
+ENTITY = r"(?:(?<![a-z])|(?=[\d(+]|[0-9A-Fa-f]{40}))(?:" + "|".join(f"(?:{pattern})" for pattern in PATTERNS.values()) + ")"
 #: Entities, and all capitalised words, which may be a part of a person's name.
 ENTITY_OR_WORD = ENTITY + r"|(?<![\p{L}\d])\p{Lu}[\p{L}'’]*+(?!\d)"
 #: Country codes of one and two digits; all others have three.
