@@ -29,15 +29,19 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
+def _trimmed(line: Column) -> Column:
+    return F.btrim(line, F.lit(BLANKS))
+
+
 def _hash(line: Column) -> Column:
     """Equal for lines that differ in surrounding blanks only."""
-    return F.xxhash64(F.btrim(line, F.lit(BLANKS)))
+    return F.xxhash64(_trimmed(line))
 
 
-def _sites_needed(line: Column, min_sites: int) -> Column:
-    """``min_sites`` for short lines, fewer in proportion for longer ones."""
-    size = F.greatest(F.octet_length(F.btrim(line, F.lit(BLANKS))), F.lit(1))
-    return F.least(F.lit(min_sites), F.greatest(F.lit(FEW_SITES), F.ceil(F.lit(min_sites * SHORT) / size))).cast("int")
+def _sites_needed(size: Column, min_sites: int) -> Column:
+    """``min_sites`` for lines of few bytes, fewer in proportion for longer ones."""
+    needed = F.ceil(F.lit(min_sites * SHORT) / F.greatest(size, F.lit(1)))
+    return F.least(F.lit(min_sites), F.greatest(F.lit(FEW_SITES), needed)).cast("int")
 
 
 def shared_lines(docs: DataFrame, min_sites: int, key_col: str, text_col: str = "text", site_col: str = "source") -> DataFrame:
@@ -51,9 +55,11 @@ def shared_lines(docs: DataFrame, min_sites: int, key_col: str, text_col: str =
     placed = docs.where(F.col(site_col).isNotNull()).select(
         F.col(key_col).alias("key"), F.xxhash64(site_col).alias("site"), F.col(text_col).alias("text"))
     groups = near_duplicates(placed, width=5, percent=80, id_col="key")
-    lines = placed.select("key", "site", F.array_distinct(F.transform(_lines(F.col("text")), lambda line: F.struct(
-        _hash(line).alias("line"), _sites_needed(line, min_sites).alias("needed")))).alias("lines"))
-    counted = lines.join(groups.where("NOT kept").select("key"), "key", "left_anti").select("site", F.inline("lines"))
+    # Strings are told apart by hashing, structs by comparing each with each.
+    lines = placed.select("key", "site", F.transform(F.array_distinct(F.transform(_lines(F.col("text")), _trimmed)), lambda line: F.struct(
+        F.xxhash64(line).alias("line"), F.octet_length(line).alias("size"))).alias("lines"))
+    counted = lines.join(groups.where("NOT kept").select("key"), "key", "left_anti").select("site", F.inline("lines")).select(
+        "site", "line", _sites_needed(F.col("size"), min_sites).alias("needed"))
     # Distinct rows first, so no task ever holds all rows of a line.
     spread = materialize(counted.where(F.col("line") != _hash(F.lit(""))).distinct(), "line-sites")
     likely = spread.groupBy("line", "needed").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", REGISTERS)).alias("about"))
