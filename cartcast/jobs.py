@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 
 import hashlib
 
-from cartcast.operators import (associations, clusters, dimensions, evaluation, feature_quality, interest, labels, principal, profile, ranking,
+from cartcast.operators import (associations, behaviour, clusters, dimensions, evaluation, feature_quality, interest, labels, principal, profile, ranking,
                                 ratios, reviews as review_ops, sampling, sessions, windows)
 from cartcast.operators import model as model_ops
 from cartcast.plans import backtest as backtests, counts, features, store, training
 from cartcast.session import materialize, work_dir
 from cartcast.settings import DEFAULT_SETTINGS, cutoff_series
-from cartcast.sources import ingest, raw_lines, scan, sinks, tables
+from cartcast.sources import day_log, ingest, raw_lines, scan, sinks, tables
 from cartcast.streaming import aggregates, ingest as stream_ingest
 
 D = dt.date
@@ -318,8 +318,9 @@ def ingest_action_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_action_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of the log from 16 to 30 March; the time bounds reach the Parquet reader."""
-    return scan.scan_action_range(tables.actions(spark, data_dir), dt.datetime(2016, 3, 16), dt.datetime(2016, 3, 31))
+    """Rows of the log from 16 to 30 March, read from its copy by day."""
+    log = day_log.daily_log(tables.actions(spark, data_dir), output_dir(spark, data_dir, "log_by_day"))
+    return scan.scan_action_range(log, dt.datetime(2016, 3, 16), dt.datetime(2016, 3, 31))
 
 
 def ingest_user_profiles(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
@@ -519,6 +520,11 @@ def user_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.user_clusters(tables.actions(spark, data_dir), S.history_start, PREDICTION_CUTOFF)
 
 
+def behaviour_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fresh and steady each pair's interest is, and what it competes with."""
+    return behaviour.behaviour_features(tables.actions(spark, data_dir), D(2016, 3, 26))
+
+
 def noisy_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's sessions, and whether the account looks like a crawler."""
     return sessions.noisy_users(tables.actions(spark, data_dir))

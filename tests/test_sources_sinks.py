@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartcast.operators import profile, ranking
 from cartcast.plans import store
 from cartcast.settings import DEFAULT_SETTINGS
-from cartcast.sources import ingest, scan, sinks, tables
+from cartcast.sources import day_log, ingest, scan, sinks, tables
 
 from tests.fixture_data import frames
 
@@ -65,6 +65,27 @@ def test_scan_prunes_days_and_handles_empty_ranges(spark, sf0001, tmp_path):
     assert {r.time.month for r in across.collect()} == {2, 3}
 
 
+def test_late_rows_join_their_day_and_other_days_stay(spark, tmp_path):
+    a = frames(spark)[0]
+    log, path = str(tmp_path / "log"), tmp_path / "by_day"
+    stored = lambda: {str(f.relative_to(path)) for f in path.glob("rows/day=*/*/*.parquet")}
+    a.coalesce(1).write.parquet(log)
+    assert sorted(map(str, day_log.daily_log(spark.read.parquet(log), str(path)).drop("day").collect())) == sorted(map(str, a.collect()))
+    first = stored()
+    late = a.orderBy("time").limit(1)
+    late.coalesce(1).write.mode("append").parquet(log)
+    for _ in range(2):
+        again = day_log.daily_log(spark.read.parquet(log), str(path))
+        assert again.count() == a.count() + 1 and len(stored()) == len(first) + 1 and first < stored()
+    day = late.first().time
+    found = scan.scan_action_range(again, day, day + dt.timedelta(seconds=1))
+    assert found.count() == a.where(F.col("time") == F.lit(day)).count() + 1
+    assert "PartitionFilters: [isnotnull(day" in found._jdf.queryExecution().executedPlan().toString()
+    # A rewritten log replaces its rows.
+    late.write.mode("overwrite").parquet(log)
+    assert day_log.daily_log(spark.read.parquet(log), str(path)).count() == 1
+
+
 def test_products_outside_domains_are_quarantined(spark):
     df = spark.createDataFrame([(1, 1, 1, 1, 8, 5), (2, 4, 1, 1, 8, 5), (3, -1, 3, -1, 8, 5)],
                                "sku_id long, a1 int, a2 int, a3 int, cate int, brand int")
