@@ -20,7 +20,7 @@ import hashlib
 from cartcast.operators import (associations, behaviour, clusters, dimensions, evaluation, feature_quality, interest, labels, principal, profile, ranking,
                                 ratios, reviews as review_ops, sampling, sessions, windows)
 from cartcast.operators import model as model_ops
-from cartcast.plans import backtest as backtests, counts, features, store, training
+from cartcast.plans import backtest as backtests, counts, features, self_training as self_trained, store, training
 from cartcast.session import materialize, work_dir
 from cartcast.settings import DEFAULT_SETTINGS, cutoff_series
 from cartcast.sources import day_log, ingest, raw_lines, scan, sinks, tables
@@ -462,6 +462,12 @@ def forecast_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return picks
 
 
+def self_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidates scored by a model that also learned from those it was sure of."""
+    return self_trained.self_training(_inp(spark, data_dir), D(2016, 3, 26), D(2016, 3, 31), output_dir(spark, data_dir, "self_training"),
+                                      store_path=_store(spark, data_dir))
+
+
 # ---- streaming ---------------------------------------------------------------------------
 
 def streaming_action_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

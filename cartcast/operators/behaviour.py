@@ -11,18 +11,12 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartcast.functions.joins import join_null_safe
 from cartcast.functions.timeframe import filter_time, ntz
 from cartcast.session import materialize
 from cartcast.settings import KEYS, to_date
 
 
-def _join_null_safe(rows: DataFrame, facts: DataFrame, keys: list[str]) -> DataFrame:
-    """``rows`` with the matching row of ``facts``; null keys match each other."""
-    facts = facts.withColumnsRenamed({k: f"{k}_of_facts" for k in keys})
-    same = [F.col(k).eqNullSafe(F.col(f"{k}_of_facts")) for k in keys]
-    return rows.join(facts, same).drop(*(f"{k}_of_facts" for k in keys))
-
-
 def behaviour_features(actions: DataFrame, cutoff, days: int = 15, recent_days: int = 3) -> DataFrame:
     """One row per pair acted on in the ``days`` (63 at most) before ``cutoff``.
 
@@ -51,7 +45,7 @@ def behaviour_features(actions: DataFrame, cutoff, days: int = 15, recent_days:
 
     idle = (ntz(end) - F.col("latest")).cast("interval second").cast("decimal(18, 6)").cast("double")
     in_cart = F.col("added").isNotNull() & F.coalesce(F.col("added") > F.col("taken_out"), F.lit(True))
-    found = _join_null_safe(_join_null_safe(pairs, per_cate, ["user_id", "cate"]), per_item, ["sku_id"])
+    found = join_null_safe(join_null_safe(pairs, per_cate, ["user_id", "cate"]), per_item, ["sku_id"])
     return found.select(*KEYS, idle.alias("idle_seconds"), "active_days", in_cart.cast("int").alias("in_cart"), "rivals",
                         (F.col("actions") / F.col("cate_actions")).alias("cate_share"), "item_trend")
 

@@ -60,6 +60,12 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to ``folder`` has ended."""
+    fs, marker = _hadoop_fs(spark, f"{folder}/_SUCCESS")
+    return fs.exists(marker)
+
+
 def write_submission(picks: DataFrame, folder: str, single_file: bool = False,
                      now: dt.datetime | None = None) -> tuple[str, DataFrame]:
     """Write picks as CSV with header ``user_id,sku_id``, ordered by user; return (path, rows).
