@@ -14,13 +14,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.llm.wordhash import words
 
-#: Most labelled documents of each class that the fit reads, and its pairs.
-SAMPLE, PAIRS = 4000, 40_000
+#: Labelled documents that are compared with each other, about; of each class at least ``_LEAST``, if there are so many.
+_GROUP, _LEAST = 500, 30
+#: Documents of the other class that each one meets in its group, and pairs for one unit of the ridge penalty.
+_MEETS, _PAIRS = 4, 40_000
 
 #: Characters of one kind, as bytes of UTF-8; all others are 0 (rare control bytes).
 _KINDS = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " ", "\n", ".", ",", "!?", "|", "#$%&*", "'\"()-:;")
@@ -78,10 +81,11 @@ class QualityModel:
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> QualityModel:
     """Learn scores from the texts that ``labels`` calls good (1) or bad (0).
 
-    At most ``SAMPLE`` labels of each class are used, those with the smallest
-    hash of their id, so reruns agree. They are chosen from ``labels`` alone and
-    looked up in one scan of the texts, which never shuffles them. Every bad
-    document meets several good ones, ``PAIRS`` pairs in all. Other labels,
+    Every label counts. The labels' ids are looked up in one scan of the texts,
+    which never sorts or joins them by a shuffle. Documents are dealt by a hash
+    of their id into groups, where each bad one meets several good ones and each
+    good one several bad ones; a rare class comes into several groups. All
+    groups add to each step of the fit where they are stored. Other labels,
     null ids and ids without a text row are ignored; null texts count as empty.
     Of several rows with one id the smallest text counts. The threshold is the
     quantile of the scores that puts the same share of documents below it as
@@ -92,33 +96,64 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     """
     marked = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where(
         "id IS NOT NULL AND label IN (0, 1)").distinct()
-    counts = {r[0]: r[1] for r in marked.groupBy("label").count().collect()}
-    first = lambda label: marked.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(SAMPLE)
-    # At most two samples of ids are broadcast, whatever the number of labels.
+    # Ids and labels alone are broadcast, a few bytes each.
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    found = texts.join(F.broadcast(first(0).unionByName(first(1))), "id").groupBy("label", "id").agg(F.min("text").alias("text"))
-    found = found.select("text", "label", F.xxhash64("id").alias("rank")).mapInArrow(
-        _featurize, "features binary, label int, rank bigint").toArrow().sort_by([("rank", "ascending"), ("features", "ascending")])
-    labelled = found["label"].to_numpy()
-    rows = np.array([np.frombuffer(x.as_py(), np.float64) for x in found["features"]]).reshape(-1, N_FEATURES)
-    bad, good = rows[labelled == 0], rows[labelled == 1]
-    if not len(bad) or not len(good):
+    found = texts.join(F.broadcast(marked), "id").groupBy("label", "id").agg(F.min("text").alias("text"))
+    found = found.select("text", "label", F.xxhash64("id").alias("rank")).mapInArrow(_featurize, "features binary, label int, rank bigint").persist()
+    counts = dict(zip(*found.groupBy("label").count().toArrow().to_pydict().values()))
+    if len(counts) < 2:
+        found.unpersist()
         return QualityModel(np.zeros(N_FEATURES), 0.0)
-    random = np.random.default_rng(1)
-    difference = good[random.integers(0, len(good), PAIRS)] - bad[np.arange(PAIRS) % len(bad)]
+    groups = _groups(found, counts).persist()
     weights = np.zeros(N_FEATURES)
     for _ in range(12):  # Newton's method on the ridge-penalised logistic loss
-        chance = 1 / (1 + np.exp(-difference @ weights))
-        gradient = difference.T @ (1 - chance) - 1.0 * weights
-        curve = (difference * (chance * (1 - chance))[:, None]).T @ difference + 1.0 * np.eye(N_FEATURES)
-        weights += np.linalg.solve(curve, gradient)
-    # Classes were sampled apart, so each row stands for its class's share.
-    scores = np.concatenate([bad @ weights, good @ weights])
-    mass = np.concatenate([np.full(len(b), counts[k] / len(b)) for k, b in enumerate((bad, good))])
-    order = np.argsort(scores)
-    below = np.searchsorted(np.cumsum(mass[order]), counts[0])
-    edge = scores[order][max(0, below - 1) : below + 2]
-    return QualityModel(weights, float(edge.mean()))
+        pairs, gradient, curve = (sum(x) for x in zip(*groups.mapPartitions(lambda part: [_slope(part, weights)]).collect()))
+        ridge = pairs / _PAIRS
+        weights = weights + np.linalg.solve(curve + ridge * np.eye(N_FEATURES), gradient - ridge * weights)
+
+    def strengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(_matrix(batch.column(0).to_pylist()) @ weights)], ["strength"])
+
+    total = sum(counts.values())
+    edge = found.select("features").mapInArrow(strengths, "strength double").agg(
+        F.percentile_approx("strength", [counts[0] / total, min(1.0, (counts[0] + 1) / total)], 100_000)).first()[0]
+    groups.unpersist()
+    found.unpersist()
+    return QualityModel(weights, sum(edge) / 2)
+
+
+def _matrix(rows: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(rows), np.float64).reshape(-1, N_FEATURES)
+
+
+def _groups(found: DataFrame, counts: dict[int, int]) -> RDD:
+    """The features of the bad and of the good documents of each group."""
+    n = -(-sum(counts.values()) // _GROUP)
+    copies = {label: min(n, -(-_LEAST * n // count)) for label, count in counts.items()}
+    # A class with fewer documents than a group needs is in every group.
+    places = {label: F.sequence(F.lit(0), F.lit(n - 1)) if k == n else F.transform(
+        F.sequence(F.lit(1), F.lit(k)), lambda copy: F.pmod(F.xxhash64("rank", copy), F.lit(n)).cast("int")) for label, k in copies.items()}
+    dealt = found.withColumn("group", F.explode(F.when(F.col("label") == 0, places[0]).otherwise(places[1])))
+    members = dealt.groupBy("group").agg(F.sort_array(F.collect_list(F.struct("label", "rank", "features"))).alias("members"))
+    cores = found.sparkSession.sparkContext.defaultParallelism
+    return members.rdd.map(lambda row: tuple(_matrix([m.features for m in row.members if m.label == k]) for k in (0, 1))).coalesce(2 * cores)
+
+
+def _slope(groups: Iterator[tuple[np.ndarray, np.ndarray]], weights: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+    """The number of pairs, and the gradient and curvature of their loss."""
+    pairs, gradient, curve = 0, np.zeros(N_FEATURES), np.zeros((N_FEATURES, N_FEATURES))
+    for bad, good in groups:
+        if not len(bad) or not len(good):
+            continue
+        at = np.arange(max(len(bad), len(good)))
+        for shift in range(min(_MEETS, len(at))):
+            difference = good[at % len(good)] - bad[(at + shift) % len(bad)]
+            chance = 1 / (1 + np.exp(-difference @ weights))
+            pairs += len(at)
+            gradient += difference.T @ (1 - chance)
+            curve += (difference * (chance * (1 - chance))[:, None]).T @ difference
+    return pairs, gradient, curve
 
 
 def _featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
