@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -78,3 +79,11 @@ def test_stages_take_empty_tables(spark, tmp_path, name):
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert STAGES[name](spark, spark.createDataFrame([], SCHEMA), str(tmp_path)).count() == 0
+
+
+def test_poor_rows_of_a_kind_that_few_labels_name_go_too(spark, texts, tmp_path):
+    # Made-up texts: only the last 1,000 of 5,000 bad labels, by the hash of their id, are of texts with bars.
+    bad = [r.id for r in spark.range(1, 10_000, 2).orderBy(F.xxhash64("id")).collect()]
+    text = dict.fromkeys(range(0, 10_000, 2), "ab cd ef gh") | dict.fromkeys(bad[:4000], "AB CD EF GH") | dict.fromkeys(bad[4000:], "ab | cd | ef")
+    spark.createDataFrame([(k, 1 - k % 2) for k in text], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert texts(corpus_pipeline.drop_poor, [(k, t, "s") for k, t in text.items()], tmp_path) == {"ab cd ef gh": 5000}
