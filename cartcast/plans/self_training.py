@@ -17,7 +17,7 @@ from cartcast.functions.joins import join_null_safe
 from cartcast.operators import model as gbt
 from cartcast.plans.features import scoring_features
 from cartcast.plans.store import input_version
-from cartcast.plans.training import Inputs, check_no_overlap, in_key_order, stacked_training_set, train_validation_split
+from cartcast.plans.training import Inputs, check_no_overlap, stacked_training_set, train_validation_split
 from cartcast.session import materialize
 from cartcast.settings import DEFAULT_SETTINGS, KEYS, to_date
 from cartcast.sources.sinks import is_complete
@@ -42,7 +42,7 @@ def label_confident(labelled: DataFrame, candidates: DataFrame, path: str, high:
     def scored() -> DataFrame:
         own = join_null_safe(candidates, given, list(KEYS), "inner").withColumn("label", F.col("given_label"))
         rows = labelled.select(*names, "label").unionByName(own.select(*names, "label"))
-        scores = gbt.score_rows(gbt.train_model(in_key_order(rows), settings), candidates, keep=KEYS)
+        scores = gbt.score_rows(gbt.train_model(materialize(rows, "training-rows"), settings), candidates, keep=KEYS)
         return join_null_safe(scores, given, list(KEYS))
 
     for turn in range(1, most_rounds + 1):
