@@ -52,6 +52,16 @@ def test_many_cutoffs_are_matched_without_a_join(spark, sf0001):
     assert "Join" not in _plan(counts)
 
 
+def test_tasks_of_many_cutoffs_grow_with_the_log(spark, monkeypatch):
+    monkeypatch.setattr(windows, "_TASK_ROWS", 50)
+    # Made-up log: each pair has one view on the same day.
+    log = spark.range(3000).selectExpr("id AS user_id", "id % 7 AS sku_id", "TIMESTAMP_NTZ '2016-03-20 10:00:00' AS time",
+                                       "1 AS type", "CAST(id % 3 AS INT) AS cate", "CAST(id % 2 AS INT) AS brand")
+    for n in (1000, 3000):
+        counts = windows.log_window_counts(log.where(F.col("user_id") < n), [dt.date(2016, 3, 26), dt.date(2016, 3, 21)])
+        assert counts.rdd.getNumPartitions() == n / 50 and counts.count() == 2 * n
+
+
 def test_stacked_rows_are_the_half_samples_of_each_cutoff(spark, sf0001):
     inp = training.Inputs(*jobs._inputs(spark, sf0001))
     stacked = training.stacked_training_set(inp, dt.date(2016, 3, 26), 2)
