@@ -45,17 +45,20 @@ def label_confident(labelled: DataFrame, candidates: DataFrame, path: str, high:
         scores = gbt.score_rows(gbt.train_model(materialize(rows, "training-rows"), settings), candidates, keep=KEYS)
         return join_null_safe(scores, given, list(KEYS))
 
+    scores = None
     for turn in range(1, most_rounds + 1):
         folder = f"{path}/round={turn}"
         if not is_complete(spark, folder):
             sure = F.when(F.col("score") >= high, 1).when(F.col("score") <= low, 0)
-            new = scored().where("given_label IS NULL").select(*KEYS, sure.alias("given_label")).where("given_label IS NOT NULL")
+            scores = scored()
+            new = scores.where("given_label IS NULL").select(*KEYS, sure.alias("given_label")).where("given_label IS NOT NULL")
             new.write.mode("overwrite").parquet(folder)
         new = spark.read.schema(given.drop("round").schema).parquet(folder)
         if new.isEmpty():
             break
-        given = given.unionByName(new.withColumn("round", F.lit(turn)))
-    return scored().select(*KEYS, "score", "given_label", "round")
+        given, scores = given.unionByName(new.withColumn("round", F.lit(turn))), None
+    # After a round without new labels its model is the last one: it learned from the same rows.
+    return (scored() if scores is None else scores).select(*KEYS, "score", "given_label", "round")
 
 
 def self_training(inp: Inputs, end, cutoff, path: str, count: int = 8, settings=DEFAULT_SETTINGS,
