@@ -1,11 +1,13 @@
 """Plan shape: pushed filters, pruned columns, no Python in the hot path, no global windows."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from cartcast import jobs
 from cartcast.operators import profile, sampling, windows
+from cartcast.operators.ratios import event_totals_for_keys
 from cartcast.plans import features, training
 from cartcast.sources import tables
 
@@ -69,3 +71,18 @@ def test_stacked_rows_are_the_half_samples_of_each_cutoff(spark, sf0001):
         "cutoff", F.lit(c)).select(stacked.columns) for c in (dt.date(2016, 3, 26), dt.date(2016, 3, 21))]
     rows = lambda table: sorted(map(str, table.collect()))
     assert rows(stacked) == sorted(rows(single[0]) + rows(single[1])) and stacked.count() > 0
+
+
+def test_events_are_added_up_before_they_are_repeated(spark):
+    day = dt.date(2016, 3, 1)
+    # User 1 has events before the first and the last cut-off, user 2 only between the first two.
+    events = spark.createDataFrame([(u, 7, day + dt.timedelta(d), *[n] * 6) for u, d, n in ((1, 0, 1), (1, 12, 2), (2, 6, 4), (1, 0, 8))],
+                                   "user_id long, sku_id long, day date, " + ", ".join(f"action_{k} long" for k in range(1, 7)))
+    cutoffs = [day + dt.timedelta(d) for d in (5, 10, 15)]
+    totals = event_totals_for_keys(events, ["user_id", "sku_id"], cutoffs)
+    found = {(r.entity, r.id, (r.cutoff - day).days): r.n4 for r in totals.collect()}
+    assert found == {("user_id", 1, 5): 9, ("user_id", 1, 10): 9, ("user_id", 1, 15): 11, ("user_id", 2, 10): 4, ("user_id", 2, 15): 4,
+                     ("sku_id", 7, 5): 9, ("sku_id", 7, 10): 13, ("sku_id", 7, 15): 15}
+    # A plan is printed from the result down to the input, one side of a union after the other.
+    steps = re.findall("Generate|Aggregate", totals._jdf.queryExecution().optimizedPlan().toString())
+    assert steps == ["Generate", "Aggregate"] * 2
